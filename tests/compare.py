@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import time
+
+_LOCAL_IS_UTC = time.timezone == 0 and time.altzone == 0
 
 
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
-            v = v.astimezone()
+            # Spark hands back naive local times; the tests run with a UTC clock.
+            return v if _LOCAL_IS_UTC else v.astimezone().astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
