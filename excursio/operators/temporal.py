@@ -80,11 +80,11 @@ def nth_event(df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], n:
 def collapse_runs(df: DataFrame, keys: Sequence[str], order: str, state: Sequence[str],
                   any_true: Sequence[str] = (), carry_max: Sequence[str] = (), run_id: str = "run_id",
                   valid_from: str = "valid_from", valid_to: str = "valid_to",
-                  days: str | None = "days_in_stage") -> DataFrame:
+                  days: str | None = "days_in_stage", break_on_gap: bool = False) -> DataFrame:
     """Gaps and islands: collapse ordered rows of each key into maximal runs of equal ``state``.
 
     A run starts at a key's first row and wherever any state column differs from the row
-    before; date gaps do not break a run.  Each run gives its first and last ``order`` value,
+    before; date gaps do not break a run unless ``break_on_gap``.  Each run gives its first and last ``order`` value,
     ``days`` = their difference plus one, ``any_true`` flags OR-ed over the run, ``carry_max``
     columns' maxima and ``run_id`` numbered 1, 2, ... per key.
     """
@@ -92,6 +92,8 @@ def collapse_runs(df: DataFrame, keys: Sequence[str], order: str, state: Sequenc
     changed = F.row_number().over(w) == 1
     for s in state:
         changed = changed | ~F.lag(s).over(w).eqNullSafe(F.col(s))
+    if break_on_gap:
+        changed = changed | (F.datediff(F.col(order), F.lag(order).over(w)) > 1)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (df.withColumn("_start", F.when(changed, 1).otherwise(0))
                 .withColumn(run_id, F.sum("_start").over(running).cast("long")))
