@@ -82,10 +82,11 @@ def close_supplier_versions(history: DataFrame) -> DataFrame:
     return close_versions(history, ["supplier_id"], "valid_from", VERSION_TIE_BREAKERS).select(*VERSION_COLUMNS)
 
 
-def dim_suppliers_history(history: DataFrame) -> DataFrame:
+def dim_suppliers_history(history: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Numbered supplier versions with a current flag and an MD5 surrogate key.
 
-    Numbering, ends and the current flag come from one window over the supplier's rows.
+    Numbering, ends and the current flag come from one window over the supplier's rows;
+    ``carry`` names extra input columns to keep.
     """
     from pyspark.sql import Window
 
@@ -98,7 +99,7 @@ def dim_suppliers_history(history: DataFrame) -> DataFrame:
         surrogate_key("supplier_id", "version_number").alias("supplier_version_id"),
         *VERSION_COLUMNS,
         F.coalesce(F.col("valid_to") == F.lit(OPEN_END).cast("timestamp"), F.lit(False)).alias("is_current_version"),
-        "version_number",
+        "version_number", *carry,
     )
 
 
