@@ -82,3 +82,10 @@ def approx_booking_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def supplier_ownership_components(spark: SparkSession, root: str) -> DataFrame:
     src = open_sources(spark, root)
     return A.supplier_ownership_components(staged(src, "tour_history"), cut_lineage)
+
+
+def customer_booking_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping sessions of every customer over the whole bookings table (the final result)."""
+    from ..plans import sessions
+    src = open_sources(spark, root)
+    return sessions.sessionize(staged(src, "bookings"))

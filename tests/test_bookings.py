@@ -85,7 +85,10 @@ def test_checkout_month_is_a_utc_timestamp(spark):
 
 
 def test_milestones_ignore_replays_and_order(spark):
-    t = lambda m: dt.datetime(2024, 5, 1, 10, m, tzinfo=UTC)
+
+    def t(m):
+        return dt.datetime(2024, 5, 1, 10, m, tzinfo=UTC)
+
     events = [(1, "pending", t(5), "system"), (1, "confirmed", t(1), "agent"), (1, "cancelled", t(9), "customer"),
               (1, "cancelled", t(7), "system"), (1, "cancelled", t(7), "system"), (2, "amended", t(0), "agent")]
     df = spark.createDataFrame(events, RAW_SCHEMAS["booking_status_history"])

@@ -44,14 +44,20 @@ def test_reconciles_only_reports_differences(spark):
 def test_between_and_ordering(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 1.0), (3, 1.5), (4, None), (5, -0.1)], "d int, r double")
     assert spark_rows(Q.check_between(df, "r", 0.0, 1.0, keep=["d"])) == [(3, 1.5), (5, -0.1)]
-    t = lambda h: dt.datetime(2024, 1, 1, h, tzinfo=UTC)
+
+    def t(h):
+        return dt.datetime(2024, 1, 1, h, tzinfo=UTC)
+
     m = spark.createDataFrame([(1, t(2), t(1)), (2, t(1), t(1)), (3, None, t(1))],
                               "booking_id bigint, pending_at timestamp, confirmed_at timestamp")
     assert [r[0] for r in spark_rows(Q.check_ordering(m, "booking_id", "pending_at", "confirmed_at"))] == [1]
 
 
 def test_overlap_pairs_both_ways_and_touching_passes(spark):
-    t = lambda d: dt.datetime(2024, 1, d, tzinfo=UTC)
+
+    def t(d):
+        return dt.datetime(2024, 1, d, tzinfo=UTC)
+
     rows = [(1, 1, t(1), t(5)), (1, 2, t(5), t(9)),            # touching: passes
             (2, 1, t(1), t(5)), (2, 2, t(3), t(9)),            # overlapping: two rows
             (3, 1, None, t(5)), (3, 2, t(1), t(9))]            # NULL bound: passes

@@ -17,7 +17,10 @@ UTC = dt.timezone.utc
 
 def test_quarantine_splits_every_row_once(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
-    row = lambda bid, tour, cust, status: (bid, tour, cust, 3, 4, status, 2, 100, "EUR", Decimal("0.2"), t, t, t, None)
+
+    def row(bid, tour, cust, status):
+        return (bid, tour, cust, 3, 4, status, 2, 100, "EUR", Decimal("0.2"), t, t, t, None)
+
     rows = [row(1, 1, 1, "active"), row(2, None, None, "confirmed"), row(3, 1, 1, "Canceled"), row(3, 1, 1, "active"),
             row(None, 1, 1, None), row(4, 1, 1, "active"), row(4, 1, 1, "active")]
     df = spark.createDataFrame(rows, RAW_SCHEMAS["bookings"])
