@@ -89,3 +89,18 @@ def customer_booking_sessions(spark: SparkSession, root: str) -> DataFrame:
     from ..plans import sessions
     src = open_sources(spark, root)
     return sessions.sessionize(staged(src, "bookings"))
+
+
+def lifecycle_stage_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often tours and suppliers move between lifecycle stages, and how long the new stage lasts."""
+    from .lifecycle import supplier_history, tour_history
+    tours = A.stage_transitions(tour_history(spark, root), ["tour_id", "supplier_id"], "tour")
+    suppliers = A.stage_transitions(supplier_history(spark, root), ["supplier_id"], "supplier")
+    return tours.unionByName(suppliers)
+
+
+def booking_milestone_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly funnel of logged booking milestones: pending, confirmed, cancellation requested, cancelled."""
+    src = open_sources(spark, root)
+    return A.booking_milestone_funnel(staged(src, "bookings"),
+                                      booking_plan.booking_milestones(staged(src, "booking_status_history")))

@@ -63,7 +63,8 @@ def incremental_booking_fact_by_day(spark: SparkSession, root: str, days: Sequen
     else:
         if not include_null:
             fact = fact.filter(F.col("checkout_date").isNotNull())
-        fact.write.mode("overwrite").format("parquet").partitionBy("checkout_date").saveAsTable(table)
+        (fact.hint("rebalance", "checkout_date").write.mode("overwrite").format("parquet")
+         .partitionBy("checkout_date").saveAsTable(table))
     return spark.table(table)
 
 

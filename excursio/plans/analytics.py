@@ -226,3 +226,33 @@ FROM pc GROUP BY 1
 
 (TOP_DESTINATIONS_MONTHLY_SQL, TOUR_SCORECARD_SQL, CARE_CONTACT_RATE_SQL, LEAD_TIME_PROFILE_SQL,
  REPEAT_CUSTOMER_SHARE_SQL) = _sql()
+
+
+def stage_transitions(history: DataFrame, keys: list[str], entity: str) -> DataFrame:
+    """Counts of moves from one lifecycle stage to the next, from an SCD2 stage history."""
+    moves = history.filter(F.col("previous_stage").isNotNull())
+    return (moves.groupBy(F.col("previous_stage").alias("from_stage"), F.col("lifecycle_stage").alias("to_stage"))
+            .agg(F.count(F.lit(1)).alias("transitions"),
+                 F.countDistinct(*keys).alias("entities"),
+                 F.avg("days_in_stage").alias("avg_days_in_new_stage"))
+            .select(F.lit(entity).alias("entity_type"), "from_stage", "to_stage", "transitions", "entities",
+                    "avg_days_in_new_stage"))
+
+
+def booking_milestone_funnel(bookings: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Per checkout month: bookings reaching each logged milestone and the step conversion rates.
+
+    Durations are summarised by approximate medians (bounded sketches per month).
+    """
+    df = bookings.select("booking_id", month_start("checkout_at").alias("checkout_month")).join(
+        milestones, "booking_id", "left")
+    out = df.groupBy("checkout_month").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count("pending_at").alias("pending"),
+        F.count("confirmed_at").alias("confirmed"),
+        F.count("cancellation_requested_at").alias("cancellation_requested"),
+        F.count("cancelled_at").alias("cancelled"),
+        F.percentile_approx("seconds_pending_to_confirmed", 0.5, 1000).alias("median_seconds_to_confirm"))
+    return (out.withColumn("logged_share", F.try_divide(F.col("pending").cast("double"), F.col("bookings")))
+            .withColumn("confirm_rate", F.try_divide(F.col("confirmed").cast("double"), F.col("pending")))
+            .withColumn("cancel_rate", F.try_divide(F.col("cancelled").cast("double"), F.col("confirmed"))))

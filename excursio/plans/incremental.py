@@ -102,9 +102,12 @@ def write_day_partitions(fact: DataFrame, name: str, day: str = "checkout_date")
     """Write fact rows into table ``name`` partitioned by ``day``, replacing only the days present.
 
     The first write creates the table; later writes use dynamic partition overwrite, so a
-    re-run replaces its own days and leaves every other day untouched.
+    re-run replaces its own days and leaves every other day untouched.  Rows are rebalanced by
+    day first, so each day lands in few files while adaptive execution still splits a day
+    too large for one task.
     """
     spark = fact.sparkSession
+    fact = fact.hint("rebalance", day)
     if not table_exists(spark, name):
         fact.write.mode("overwrite").format("parquet").partitionBy(day).saveAsTable(name)
         return

@@ -91,3 +91,25 @@ def test_top_destinations_rank_ties_by_id(spark):
                                        "is_cancelled boolean, checkout_date date, destination_name string")
     got = spark_rows(A.top_destinations_monthly(fact, k=2), ["rank", "destination_id"])
     assert got == [(1, 3), (2, 4)]
+
+
+def test_stage_transitions_count_runs(spark):
+    rows = [(1, 7, "01. Created", None, 3), (1, 7, "02. Pre-Activated", "01. Created", 5),
+            (2, 7, "02. Pre-Activated", "01. Created", 9), (2, 7, "03. Activated", "02. Pre-Activated", 1)]
+    df = spark.createDataFrame(rows, "tour_id bigint, supplier_id bigint, lifecycle_stage string, "
+                                     "previous_stage string, days_in_stage int")
+    got = spark_rows(A.stage_transitions(df, ["tour_id", "supplier_id"], "tour"))
+    assert got == [("tour", "01. Created", "02. Pre-Activated", 2, 2, 7.0),
+                   ("tour", "02. Pre-Activated", "03. Activated", 1, 1, 1.0)]
+
+
+def test_milestone_funnel_counts(spark, sf001, duck001):
+    got = {r.checkout_month: r for r in jobs.booking_milestone_funnel(spark, sf001).collect()}
+    expected = duck001.sql("""
+        WITH m AS (SELECT booking_id, min(CASE WHEN booking_status = 'confirmed' THEN changed_at END) AS c
+                   FROM booking_status_history GROUP BY 1)
+        SELECT CAST(date_trunc('month', CAST(timezone('UTC', b.checkout_at) AS DATE)) AS DATE), count(*), count(m.c)
+        FROM bookings b LEFT JOIN m USING (booking_id) GROUP BY 1""").fetchall()
+    assert len(got) == len(expected)
+    for month, n, confirmed in expected:
+        assert (got[month].bookings, got[month].confirmed) == (n, confirmed)
