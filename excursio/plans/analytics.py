@@ -19,9 +19,16 @@ def top_destinations_monthly(fact: DataFrame, k: int = 10) -> DataFrame:
     The rank filter is planned as a group limit, so each month ships at most ``k`` rows per
     input partition into the final sort.
     """
-    monthly = (fact.filter(F.col("checkout_date").isNotNull() & F.col("destination_id").isNotNull())
-               .groupBy(F.trunc("checkout_date", "month").alias("checkout_month"), "destination_id")
-               .agg(measures.net_bookings(), measures.total_bookings(), F.max("destination_name").alias("destination_name")))
+    # The name is a grouping key of the first (hash) aggregate, so no string maximum is taken over
+    # fact rows; the second aggregate folds the few (id, name) groups of an id into one.
+    by_name = (fact.filter(F.col("checkout_date").isNotNull() & F.col("destination_id").isNotNull())
+               .groupBy(F.trunc("checkout_date", "month").alias("checkout_month"), "destination_id",
+                        "destination_name")
+               .agg(measures.net_bookings(), measures.total_bookings()))
+    monthly = (by_name.groupBy("checkout_month", "destination_id")
+               .agg(F.sum("net_bookings_in_cents").alias("net_bookings_in_cents"),
+                    F.sum("total_bookings").alias("total_bookings"),
+                    F.max("destination_name").alias("destination_name")))
     w = Window.partitionBy("checkout_month").orderBy(F.col("net_bookings_in_cents").desc_nulls_last(),
                                                      F.col("destination_id").asc())
     return (monthly.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
