@@ -94,8 +94,9 @@ def customer_booking_sessions(spark: SparkSession, root: str) -> DataFrame:
 def lifecycle_stage_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often tours and suppliers move between lifecycle stages, and how long the new stage lasts."""
     from .lifecycle import supplier_history, tour_history
-    tours = A.stage_transitions(tour_history(spark, root), ["tour_id", "supplier_id"], "tour")
-    suppliers = A.stage_transitions(supplier_history(spark, root), ["supplier_id"], "supplier")
+    tour_runs = cut_lineage(tour_history(spark, root))
+    tours = A.stage_transitions(tour_runs, ["tour_id", "supplier_id"], "tour")
+    suppliers = A.stage_transitions(supplier_history(spark, root, tour_runs), ["supplier_id"], "supplier")
     return tours.unionByName(suppliers)
 
 

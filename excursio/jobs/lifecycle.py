@@ -90,9 +90,11 @@ def supplier_deactivation_windows(spark: SparkSession, root: str) -> DataFrame:
     return L.supplier_deactivation_windows(staged(src, "supplier_status_history"), AS_OF)
 
 
-def supplier_daily(spark: SparkSession, root: str) -> DataFrame:
+def supplier_daily(spark: SparkSession, root: str, tours: DataFrame | None = None) -> DataFrame:
+    """Daily supplier stages; ``tours`` is a tour stage history already built in this run, if any."""
     src = open_sources(spark, root)
-    tours = cut_lineage(tour_history(spark, root))
+    if tours is None:
+        tours = cut_lineage(tour_history(spark, root))
     return L.supplier_stage_daily(L.supplier_universe(staged(src, "supplier_accounts")),
                                   L.supplier_deactivation_windows(staged(src, "supplier_status_history"), AS_OF),
                                   tours, YEAR_START, YEAR_END)
@@ -102,8 +104,8 @@ def supplier_stage_daily(spark: SparkSession, root: str) -> DataFrame:
     return supplier_daily(spark, root)
 
 
-def supplier_history(spark: SparkSession, root: str) -> DataFrame:
-    return L.supplier_lifecycle_history(supplier_daily(spark, root))
+def supplier_history(spark: SparkSession, root: str, tours: DataFrame | None = None) -> DataFrame:
+    return L.supplier_lifecycle_history(supplier_daily(spark, root, tours))
 
 
 def supplier_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ and applied only to rows after the cut.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -184,17 +185,20 @@ def month_ends(year: int) -> list[dt.date]:
 
 
 def dormancy_risk(stage_daily: DataFrame, bookings: DataFrame, reviews: DataFrame, last_day: dt.date,
-                  horizon: int = 90) -> DataFrame:
+                  horizon: int = 90, materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Risk that each tour online on ``last_day`` turns Dormant (or worse) within ``horizon`` days.
 
     A logistic regression is fitted on month-end snapshots whose label window ends by
-    ``last_day``, then applied to the snapshot at ``last_day``.
+    ``last_day``, then applied to the snapshot at ``last_day``.  ``materialize`` stores the
+    snapshots (at most one row per tour and snapshot day) once, so fitting and scoring do not
+    each rebuild them from the daily stages.
     """
     train_days = [d for d in month_ends(last_day.year) if d + dt.timedelta(days=horizon) <= last_day]
     snaps = tour_snapshots(stage_daily, bookings, reviews, train_days + [last_day], horizon)
     prepared = snaps.select("*", F.log1p("days_idle").alias("log_idle"), F.log1p("bookings_90d").alias("log_b"),
                             F.log1p("active_reviews").alias("log_r"),
                             F.coalesce(F.col("activated").cast("double"), F.lit(0.0)).alias("act"))
+    prepared = materialize(prepared)
     assembler = VectorAssembler(inputCols=["log_idle", "log_b", "log_r", "act"], outputCol="features")
     train = prepared.filter((F.col("snap") < F.lit(last_day)) & F.col("online"))
     current = prepared.filter((F.col("snap") == F.lit(last_day)) & F.col("online"))
