@@ -100,6 +100,12 @@ def lifecycle_stage_transitions(spark: SparkSession, root: str) -> DataFrame:
     return tours.unionByName(suppliers)
 
 
+def supplier_stage_transitions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly supplier moves between lifecycle stages (e.g. Activated to Churned), to follow churn flows."""
+    from .lifecycle import supplier_history
+    return A.stage_transitions_monthly(supplier_history(spark, root), ["supplier_id"], "supplier")
+
+
 def booking_milestone_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Monthly funnel of logged booking milestones: pending, confirmed, cancellation requested, cancelled."""
     src = open_sources(spark, root)

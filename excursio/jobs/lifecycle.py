@@ -69,6 +69,17 @@ def tour_history(spark: SparkSession, root: str) -> DataFrame:
     return L.tour_lifecycle_history(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews")))
 
 
+def tour_lifecycle_history_split_on_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Tour stage runs that also break where an owner's days are not consecutive.
+
+    An ownership round trip (owner A, then B, then A again) gives A two runs instead of one run
+    spanning B's days, so the runs of every owner tile exactly the days it held the tour.
+    """
+    src = open_sources(spark, root)
+    return L.tour_lifecycle_history(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews")),
+                                    split_on_gap=True)
+
+
 def tour_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
     return save_table(tour_history(spark, root), "dim_tour_lifecycle_stage_history",
                       comment="SCD2 history of tour lifecycle stages per tour and owner.",

@@ -11,6 +11,7 @@ from ..plans import staging
 from ..plans import supply as supply_plan
 from ..sources import SOURCE_NAMES
 from .common import open_sources, staged
+from .lifecycle import cut_lineage
 
 
 def _tables(spark: SparkSession, root: str, names=SOURCE_NAMES) -> dict[str, DataFrame]:
@@ -105,4 +106,6 @@ def quality_scorecard(spark: SparkSession, root: str, suppressions: DataFrame |
     checked = _checked_tables(spark, root)
     results = plan.rule_results(audit.audit_keys(tables), audit.audit_foreign_keys(tables),
                                 plan.check_accepted_values(checked), plan.check_not_null(checked), list(tables))
-    return plan.quality_scorecard(results, suppressions)
+    # The per-table rows and the ALL row both read the (table x rule) results; store them once
+    # so the tables are scanned for one of them only.
+    return plan.quality_scorecard(cut_lineage(results), suppressions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import measures, month_start, split_place_name
@@ -237,13 +237,24 @@ FROM pc GROUP BY 1
 
 def stage_transitions(history: DataFrame, keys: list[str], entity: str) -> DataFrame:
     """Counts of moves from one lifecycle stage to the next, from an SCD2 stage history."""
+    return _transitions(history, keys, entity, {})
+
+
+def stage_transitions_monthly(history: DataFrame, keys: list[str], entity: str) -> DataFrame:
+    """Moves between lifecycle stages per month in which the new stage starts (its ``valid_from``)."""
+    return _transitions(history, keys, entity, {"transition_month": F.trunc("valid_from", "month")})
+
+
+def _transitions(history: DataFrame, keys: list[str], entity: str, by: dict[str, Column]) -> DataFrame:
     moves = history.filter(F.col("previous_stage").isNotNull())
-    return (moves.groupBy(F.col("previous_stage").alias("from_stage"), F.col("lifecycle_stage").alias("to_stage"))
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.countDistinct(*keys).alias("entities"),
-                 F.avg("days_in_stage").alias("avg_days_in_new_stage"))
-            .select(F.lit(entity).alias("entity_type"), "from_stage", "to_stage", "transitions", "entities",
-                    "avg_days_in_new_stage"))
+    groups = [c.alias(n) for n, c in by.items()]
+    out = (moves.groupBy(*groups, F.col("previous_stage").alias("from_stage"),
+                         F.col("lifecycle_stage").alias("to_stage"))
+           .agg(F.count(F.lit(1)).alias("transitions"),
+                F.countDistinct(*keys).alias("entities"),
+                F.avg("days_in_stage").alias("avg_days_in_new_stage")))
+    return out.select(F.lit(entity).alias("entity_type"), *by, "from_stage", "to_stage", "transitions",
+                      "entities", "avg_days_in_new_stage")
 
 
 def booking_milestone_funnel(bookings: DataFrame, milestones: DataFrame) -> DataFrame:

@@ -103,6 +103,23 @@ def test_stage_transitions_count_runs(spark):
                    ("tour", "02. Pre-Activated", "03. Activated", 1, 1, 1.0)]
 
 
+def test_stage_transitions_monthly_by_new_stage_start(spark):
+    d = dt.date.fromisoformat
+    rows = [(1, "03. Activated", "02. Pre-Activated", d("2024-02-03"), 4),
+            (1, "05. Churned", "03. Activated", d("2024-02-20"), 10),
+            (1, "03. Activated", "05. Churned", d("2024-03-01"), 2),
+            (1, "05. Churned", "03. Activated", d("2024-03-09"), 6),
+            (2, "05. Churned", "03. Activated", d("2024-03-31"), 1),
+            (3, "01. Created", None, d("2024-01-01"), 30)]
+    df = spark.createDataFrame(rows, "supplier_id bigint, lifecycle_stage string, previous_stage string, "
+                                     "valid_from date, days_in_stage int")
+    got = spark_rows(A.stage_transitions_monthly(df, ["supplier_id"], "supplier"))
+    assert got == [("supplier", d("2024-02-01"), "02. Pre-Activated", "03. Activated", 1, 1, 4.0),
+                   ("supplier", d("2024-02-01"), "03. Activated", "05. Churned", 1, 1, 10.0),
+                   ("supplier", d("2024-03-01"), "03. Activated", "05. Churned", 2, 2, 3.5),
+                   ("supplier", d("2024-03-01"), "05. Churned", "03. Activated", 1, 1, 2.0)]
+
+
 def test_milestone_funnel_counts(spark, sf001, duck001):
     got = {r.checkout_month: r for r in jobs.booking_milestone_funnel(spark, sf001).collect()}
     expected = duck001.sql("""

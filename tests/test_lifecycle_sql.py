@@ -26,3 +26,10 @@ def test_supplier_runs_tile_days(spark, sf0001):
     runs = jobs.supplier_history(spark, sf0001)
     assert runs.selectExpr("sum(days_in_stage)").first()[0] == daily.count()
     assert runs.filter("is_current").count() == runs.select("supplier_id").distinct().count()
+
+
+def test_split_runs_tile_owner_days(spark, sf001):
+    runs = jobs.tour_lifecycle_history_split_on_gap(spark, sf001)
+    owner_days = jobs.online_daily(spark, sf001).select("tour_id", "supplier_id", "date").distinct().count()
+    assert runs.selectExpr("sum(days_in_stage)").first()[0] == owner_days
+    assert runs.count() >= jobs.tour_history(spark, sf001).count()
