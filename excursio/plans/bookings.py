@@ -72,14 +72,16 @@ def bookings_enriched(bookings: DataFrame, tours: DataFrame, destinations: DataF
 def booking_milestones(changes: DataFrame) -> DataFrame:
     """One row per booking in the status log with the first time of each milestone.
 
-    Built from min/max aggregates only, so replayed rows and arrival order cannot change it,
-    and the partial aggregate runs before the shuffle.
+    Built from order-free aggregates only, so replayed rows and arrival order cannot change it,
+    and the partial aggregate runs before the shuffle.  ``cancelled_by`` is the greatest actor
+    of the cancelled events, taken from the set of distinct actors (a few per booking): a
+    string ``max`` would make Spark sort every event instead of hashing it.
     """
     status = F.col("booking_status")
     firsts = [F.min(F.when(status == s, F.col("changed_at"))).alias(f"{s}_at") for s in MILESTONE_STATUSES]
     out = changes.groupBy("booking_id").agg(
         *firsts,
-        F.max(F.when(status == "cancelled", F.col("changed_by"))).alias("cancelled_by"),
+        F.array_max(F.collect_set(F.when(status == "cancelled", F.col("changed_by")))).alias("cancelled_by"),
     )
     return out.select(
         "booking_id", "pending_at", "confirmed_at", "cancellation_requested_at", "cancelled_at", "cancelled_by",
