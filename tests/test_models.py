@@ -1,4 +1,4 @@
-"""Models are judged on held-out data: cancellation AUC, forecast error against naive baselines."""
+"""Models are evaluated on held-out data: cancellation AUC, forecast error against naive baselines."""
 
 from __future__ import annotations
 
