@@ -15,6 +15,9 @@ from ..sources.schemas import SOURCE_DESCRIPTIONS
 from .bookings import booking_fact
 from .common import AS_OF, open_sources, staged
 
+# Raw tables keyed by booking; the warehouse buckets their staged copies by booking_id.
+BOOKING_KEYED = ("bookings", "booking_status_history")
+
 
 def quarantine_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Write clean bookings to ``stg_bookings_clean`` and failing rows with their rules to
@@ -68,11 +71,14 @@ def incremental_booking_fact_by_day(spark: SparkSession, root: str, days: Sequen
     return spark.table(table)
 
 
-def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                    booking_buckets: int | None = None) -> DataFrame:
     """Build every staging, intermediate, fact, dimension, aggregate and lifecycle table in order.
 
     Each table is written before the tables that read it are built, and later steps read the
-    written tables, so each step's lineage starts at its inputs.  Returns rows per table.
+    written tables, so each step's lineage starts at its inputs.  Booking-keyed tables are
+    bucketed by ``booking_id`` into ``booking_buckets`` buckets (default: the session's shuffle
+    partitions).  Returns rows per table.
     """
     src = open_sources(spark, root)
     built: list[tuple[str, int]] = []
@@ -82,14 +88,19 @@ def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
         built.append((name, out.count()))
         return out
 
-    stg = {n: publish(staging.stage(src.table(n), n), f"stg_{n}", SOURCE_DESCRIPTIONS[n]) for n in SOURCE_NAMES}
+    # Booking-keyed tables share one bucketing, so milestones, cancellations and the accumulating
+    # snapshot group and join on booking_id without shuffling either side.
+    by_booking = {"bucket_by": ["booking_id"], "buckets": booking_buckets}
+    stg = {n: publish(staging.stage(src.table(n), n), f"stg_{n}", SOURCE_DESCRIPTIONS[n],
+                      **(by_booking if n in BOOKING_KEYED else {}))
+           for n in SOURCE_NAMES}
     publish(staging.stage_suppliers(stg["suppliers"]), "stg_suppliers_one_per_supplier",
             "One row per supplier, lowest destination id.")
     publish(places.dim_destinations(stg["destinations"]), "dim_destinations", "Destination dimension.")
     fact = publish(booking_plan.bookings_enriched(stg["bookings"], stg["tours"], stg["destinations"]), "fct_bookings",
                    booking_plan.FACT_DESCRIPTION, column_comments=booking_plan.FACT_COLUMN_COMMENTS)
     milestones = publish(booking_plan.booking_milestones(stg["booking_status_history"]), "int_bookings_with_milestones",
-                         "First time of each booking milestone.")
+                         "First time of each booking milestone.", **by_booking)
     publish(booking_plan.bookings_with_cancellation(stg["bookings"], stg["booking_status_history"]),
             "int_bookings_with_cancellation", "Bookings with their first logged cancellation.")
     publish(booking_plan.bookings_accumulating_snapshot(stg["bookings"], milestones),

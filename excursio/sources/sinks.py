@@ -22,16 +22,25 @@ def with_descriptions(df: DataFrame, column_comments: Mapping[str, str]) -> Data
 
 def save_table(df: DataFrame, name: str, comment: str | None = None,
                column_comments: Mapping[str, str] | None = None,
-               partition_by: Sequence[str] | None = None) -> DataFrame:
+               partition_by: Sequence[str] | None = None,
+               bucket_by: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace table ``name`` in full with ``df`` and store table and column descriptions.
 
+    ``bucket_by`` hashes rows into ``buckets`` sorted buckets (default: the session's shuffle
+    partitions).  Tables bucketed alike on a join or grouping key are joined and grouped on it
+    without a shuffle.  Rows are first hash-partitioned the same way, so each bucket is one file.
     Returns the table as written, read back from the catalog.
     """
     spark = df.sparkSession
     out = with_descriptions(df, column_comments or {})
+    if bucket_by:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(buckets, *bucket_by)
     writer = out.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
     writer.saveAsTable(name)
     if comment:
         spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(comment)}")

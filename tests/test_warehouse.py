@@ -9,6 +9,7 @@ from compare import assert_same, spark_rows
 
 from excursio.jobs import bookings as booking_jobs
 from excursio.jobs import warehouse as jobs
+from excursio.plans import bookings as B
 from excursio.plans import incremental as inc
 from excursio.sources.schemas import RAW_SCHEMAS
 
@@ -73,3 +74,20 @@ def test_build_warehouse(spark, sf0001):
     report = {r.table_name: r.rows_written for r in jobs.build_warehouse(spark, sf0001).collect()}
     assert report["fct_bookings"] == report["stg_bookings"]
     assert report["dim_tour_lifecycle_stage_history"] > 0 and report["dim_supplier_lifecycle_stage"] > 0
+
+
+def test_booking_tables_join_without_shuffle(spark, sf0001):
+    jobs.build_warehouse(spark, sf0001, booking_buckets=4)
+    snapshot = B.bookings_accumulating_snapshot(spark.table("stg_bookings"),
+                                                B.booking_milestones(spark.table("stg_booking_status_history")))
+    # Large tables are not broadcast; the sort-merge join must then read co-located buckets.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    built = spark.table("fct_bookings_accumulating_snapshot")
+    assert built.count() == spark.table("stg_bookings").count()
+    assert_same(spark_rows(built), spark_rows(snapshot), "accumulating snapshot")
