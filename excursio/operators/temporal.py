@@ -26,6 +26,37 @@ def asc_nulls_first(cols: Sequence[ColumnLike]) -> list[Column]:
     return [_c(c).asc_nulls_first() for c in cols]
 
 
+# Bucket of the rows whose timestamp is NULL; it sorts before every real bucket.
+NULL_BUCKET = -(2 ** 63)
+
+
+def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequence[ColumnLike] = (),
+                  alias: str = "_next", default: dt.datetime | None = None,
+                  bucket_minutes: int = 60) -> DataFrame:
+    """Add ``alias``: the ``ts`` of each row's next row within its key, in (``ts``, ``tie_breakers``)
+    order with NULLs first; ``default`` for a key's last row.
+
+    The same value as ``lead(ts)`` over the whole key, but no task sorts a whole key: rows are
+    cut into ``bucket_minutes`` time buckets per key (NULL times form the first bucket) and
+    ordered only inside a bucket.  A bucket's last row takes the earliest time of the key's
+    next bucket, from one small row per key and bucket, so a key holding a large share of all
+    rows is spread over as many tasks as it has buckets.  NULL keys form one key, as in a window.
+    """
+    width = bucket_minutes * 60 * 1_000_000
+    rows = df.withColumn("_b", F.coalesce(F.floor(F.unix_micros(F.col(ts)) / width), F.lit(NULL_BUCKET)))
+    following = (rows.groupBy(*key, "_b").agg(F.min(ts).alias("_first"))
+                 .withColumn("_following", F.lead("_first").over(Window.partitionBy(*key).orderBy("_b")))
+                 .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], F.col("_b").alias("_fb"),
+                         "_following"))
+    on = [rows[k].eqNullSafe(following[f"_k{i}"]) for i, k in enumerate(key)] + [rows["_b"] == following["_fb"]]
+    in_bucket = Window.partitionBy(*key, "_b").orderBy(*asc_nulls_first([ts, *tie_breakers]))
+    last_in_bucket = F.lead(F.lit(1)).over(in_bucket).isNull()
+    after = F.coalesce(F.col("_following"), F.lit(default).cast("timestamp")) if default else F.col("_following")
+    return (rows.join(following, on, "left")
+            .withColumn(alias, F.when(last_in_bucket, after).otherwise(F.lead(ts).over(in_bucket)))
+            .drop("_b", "_fb", "_following", *[f"_k{i}" for i in range(len(key))]))
+
+
 def close_versions(df: DataFrame, key: Sequence[str], valid_from: str, tie_breakers: Sequence[str] = (),
                    valid_to: str = "valid_to", open_end: dt.datetime = OPEN_END) -> DataFrame:
     """Half-open versions: each row ends where the key's next row (by ``valid_from``, NULL first) starts.
@@ -33,17 +64,17 @@ def close_versions(df: DataFrame, key: Sequence[str], valid_from: str, tie_break
     The last row of a key ends at ``open_end``.  A next row with a NULL start gives a NULL end,
     and a tie gives an empty window, exactly as the ordered log says.
     """
-    w = Window.partitionBy(*key).orderBy(*asc_nulls_first([valid_from, *tie_breakers]))
-    return df.withColumn(valid_to, F.lead(valid_from, 1, open_end).over(w).cast("timestamp"))
+    return next_in_order(df, key, valid_from, tie_breakers, valid_to, default=open_end)
 
 
 def log_to_periods(log: DataFrame, key: Sequence[str], ts: str, as_of: dt.datetime,
                    order: Sequence[ColumnLike] = (), start: str = "period_start",
                    end: str = "period_end") -> DataFrame:
     """Each event opens a period ending at the key's next event (in ``ts`` then ``order``), or at ``as_of``."""
-    w = Window.partitionBy(*key).orderBy(*asc_nulls_first([ts, *order]))
-    return (log.withColumn(start, F.col(ts))
-            .withColumn(end, F.coalesce(F.lead(ts).over(w), F.lit(as_of).cast("timestamp"))))
+    return (next_in_order(log, key, ts, order, "_next")
+            .withColumn(start, F.col(ts))
+            .withColumn(end, F.coalesce(F.col("_next"), F.lit(as_of).cast("timestamp")))
+            .drop("_next"))
 
 
 def expand_periods_daily(periods: DataFrame, start: str, end: str, first_day: dt.date, last_day: dt.date,
