@@ -32,29 +32,36 @@ NULL_BUCKET = -(2 ** 63)
 
 def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequence[ColumnLike] = (),
                   alias: str = "_next", default: dt.datetime | None = None,
-                  bucket_minutes: int = 60) -> DataFrame:
+                  bucket_minutes: int = 60, number: str | None = None) -> DataFrame:
     """Add ``alias``: the ``ts`` of each row's next row within its key, in (``ts``, ``tie_breakers``)
-    order with NULLs first; ``default`` for a key's last row.
-
-    The same value as ``lead(ts)`` over the whole key, but no task sorts a whole key: rows are
-    cut into ``bucket_minutes`` time buckets per key (NULL times form the first bucket) and
-    ordered only inside a bucket.  A bucket's last row takes the earliest time of the key's
-    next bucket, from one small row per key and bucket, so a key holding a large share of all
-    rows is spread over as many tasks as it has buckets.  NULL keys form one key, as in a window.
+    order with NULLs first; ``default`` for a key's last row.  ``number`` also adds the row's
+    position in that order (1, 2, ...).
+
+    The same values as ``lead(ts)`` and ``row_number()`` over the whole key, but no task sorts a
+    whole key: rows are cut into ``bucket_minutes`` time buckets per key (NULL times form the
+    first bucket) and ordered only inside a bucket.  A bucket's last row takes the earliest time
+    of the key's next bucket, and positions are offset by the rows of earlier buckets, both from
+    one small row per key and bucket, so a key holding a large share of all rows is spread over
+    as many tasks as it has buckets.  NULL keys form one key, as in a window.
     """
     width = bucket_minutes * 60 * 1_000_000
     rows = df.withColumn("_b", F.coalesce(F.floor(F.unix_micros(F.col(ts)) / width), F.lit(NULL_BUCKET)))
-    following = (rows.groupBy(*key, "_b").agg(F.min(ts).alias("_first"))
-                 .withColumn("_following", F.lead("_first").over(Window.partitionBy(*key).orderBy("_b")))
+    per_key = Window.partitionBy(*key).orderBy("_b")
+    following = (rows.groupBy(*key, "_b").agg(F.min(ts).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                 .withColumn("_following", F.lead("_first").over(per_key))
+                 .withColumn("_before", F.coalesce(F.sum("_rows").over(
+                     per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                  .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], F.col("_b").alias("_fb"),
-                         "_following"))
+                         "_following", "_before"))
     on = [rows[k].eqNullSafe(following[f"_k{i}"]) for i, k in enumerate(key)] + [rows["_b"] == following["_fb"]]
     in_bucket = Window.partitionBy(*key, "_b").orderBy(*asc_nulls_first([ts, *tie_breakers]))
     last_in_bucket = F.lead(F.lit(1)).over(in_bucket).isNull()
     after = F.coalesce(F.col("_following"), F.lit(default).cast("timestamp")) if default else F.col("_following")
-    return (rows.join(following, on, "left")
-            .withColumn(alias, F.when(last_in_bucket, after).otherwise(F.lead(ts).over(in_bucket)))
-            .drop("_b", "_fb", "_following", *[f"_k{i}" for i in range(len(key))]))
+    out = (rows.join(following, on, "left")
+           .withColumn(alias, F.when(last_in_bucket, after).otherwise(F.lead(ts).over(in_bucket))))
+    if number:
+        out = out.withColumn(number, F.col("_before") + F.row_number().over(in_bucket))
+    return out.drop("_b", "_fb", "_following", "_before", *[f"_k{i}" for i in range(len(key))])
 
 
 def close_versions(df: DataFrame, key: Sequence[str], valid_from: str, tie_breakers: Sequence[str] = (),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import epoch_seconds_between, surrogate_key
-from ..operators.temporal import OPEN_END, close_versions
+from ..operators.temporal import OPEN_END, close_versions, next_in_order
 from .places import dim_destinations
 from .staging import stage_suppliers
 
@@ -85,16 +85,13 @@ def close_supplier_versions(history: DataFrame) -> DataFrame:
 def dim_suppliers_history(history: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Numbered supplier versions with a current flag and an MD5 surrogate key.
 
-    Numbering, ends and the current flag come from one window over the supplier's rows;
-    ``carry`` names extra input columns to keep.
+    Numbers and ends follow the supplier's rows by ``valid_from`` (NULL first) and the tie
+    breakers, found in time buckets so no task sorts a whole supplier; the current flag marks
+    the open end.  ``carry`` names extra input columns to keep.
     """
-    from pyspark.sql import Window
-
-    order = [F.col(c).asc_nulls_first() for c in ("valid_from", *VERSION_TIE_BREAKERS)]
-    w = Window.partitionBy("supplier_id").orderBy(*order)
-    versions = (history
-                .withColumn("valid_to", F.lead("valid_from", 1, OPEN_END).over(w).cast("timestamp"))
-                .withColumn("version_number", F.row_number().over(w).cast("int")))
+    versions = (next_in_order(history, ["supplier_id"], "valid_from", VERSION_TIE_BREAKERS, "valid_to",
+                              default=OPEN_END, number="version_number")
+                .withColumn("version_number", F.col("version_number").cast("int")))
     return versions.select(
         surrogate_key("supplier_id", "version_number").alias("supplier_version_id"),
         *VERSION_COLUMNS,

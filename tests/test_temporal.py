@@ -49,3 +49,11 @@ def test_next_in_order_default_only_after_last_row(spark):
     expected = log.withColumn("nxt", F.lead("ts", 1, end).over(w).cast("timestamp"))
     got = T.next_in_order(log, ["k"], "ts", ["tie"], "nxt", default=end, bucket_minutes=60)
     assert _as_set(got) == _as_set(expected)
+
+
+def test_positions_equal_row_number_over_whole_key(spark):
+    log = _log(spark)
+    w = Window.partitionBy("k").orderBy(F.col("ts").asc_nulls_first(), F.col("tie").asc_nulls_first())
+    expected = log.withColumn("nxt", F.row_number().over(w).cast("long"))
+    got = T.next_in_order(log, ["k"], "ts", ["tie"], "_n", bucket_minutes=5, number="nxt").drop("_n")
+    assert _as_set(got) == _as_set(expected)
