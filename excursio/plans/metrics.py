@@ -102,11 +102,12 @@ def metric_time_series(fact: DataFrame, metrics: Sequence[str], spine: DataFrame
     """Metrics on the checkout day (or a coarser grain) over a dense calendar.
 
     Facts are aggregated per day before the calendar join; days without facts keep NULL
-    metrics and days outside the calendar drop out.  The calendar is small and fixed (one row
-    per day), so it is broadcast.
+    metrics and days outside the calendar drop out.  The per-day aggregate has one row per
+    checkout day whatever the size of the facts, so it is the broadcast (build) side of the
+    calendar's outer join.
     """
     daily = simple_metrics(fact, metrics, ["metric_day"])
-    series = F.broadcast(spine.select(F.col(day).alias("metric_day"))).join(daily, "metric_day", "left")
+    series = spine.select(F.col(day).alias("metric_day")).join(F.broadcast(daily), "metric_day", "left")
     if grain == "day":
         return series
     return (series.groupBy(F.date_trunc(grain, "metric_day").cast("date").alias("metric_day"))
