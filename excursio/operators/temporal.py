@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 # End of the open version of a half-open SCD2 window.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -30,6 +31,24 @@ def asc_nulls_first(cols: Sequence[ColumnLike]) -> list[Column]:
 NULL_BUCKET = -(2 ** 63)
 
 
+def _null_safe_key(df: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """Columns that group like ``key`` with NULL as its own value, usable as plain equi-join keys."""
+    out = {}
+    for i, k in enumerate(key):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, NumericType):
+            zero = F.lit(0).cast(dtype)
+        elif isinstance(dtype, StringType):
+            zero = F.lit("")
+        elif isinstance(dtype, BooleanType):
+            zero = F.lit(False)
+        else:
+            dtype, zero = StringType(), F.lit("")
+        out[f"_kv{i}"] = F.coalesce(F.col(k).cast(dtype), zero)
+        out[f"_kn{i}"] = F.col(k).isNull()
+    return out
+
+
 def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequence[ColumnLike] = (),
                   alias: str = "_next", default: dt.datetime | None = None,
                   bucket_minutes: int = 60, number: str | None = None) -> DataFrame:
@@ -42,26 +61,28 @@ def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequ
     first bucket) and ordered only inside a bucket.  A bucket's last row takes the earliest time
     of the key's next bucket, and positions are offset by the rows of earlier buckets, both from
     one small row per key and bucket, so a key holding a large share of all rows is spread over
-    as many tasks as it has buckets.  NULL keys form one key, as in a window.
+    as many tasks as it has buckets.  NULL keys form one key, as in a window.  The raw rows are
+    shuffled once: the in-bucket window reuses the partitioning of the join to the bucket rows.
     """
     width = bucket_minutes * 60 * 1_000_000
-    rows = df.withColumn("_b", F.coalesce(F.floor(F.unix_micros(F.col(ts)) / width), F.lit(NULL_BUCKET)))
-    per_key = Window.partitionBy(*key).orderBy("_b")
-    following = (rows.groupBy(*key, "_b").agg(F.min(ts).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    safe = _null_safe_key(df, key)
+    parts = [*safe, "_b"]
+    rows = df.withColumns({**safe, "_b": F.coalesce(F.floor(F.unix_micros(F.col(ts)) / width),
+                                                     F.lit(NULL_BUCKET))})
+    per_key = Window.partitionBy(*safe).orderBy("_b")
+    following = (rows.groupBy(*parts).agg(F.min(ts).alias("_first"), F.count(F.lit(1)).alias("_rows"))
                  .withColumn("_following", F.lead("_first").over(per_key))
                  .withColumn("_before", F.coalesce(F.sum("_rows").over(
                      per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)], F.col("_b").alias("_fb"),
-                         "_following", "_before"))
-    on = [rows[k].eqNullSafe(following[f"_k{i}"]) for i, k in enumerate(key)] + [rows["_b"] == following["_fb"]]
-    in_bucket = Window.partitionBy(*key, "_b").orderBy(*asc_nulls_first([ts, *tie_breakers]))
+                 .select(*parts, "_following", "_before"))
+    in_bucket = Window.partitionBy(*parts).orderBy(*asc_nulls_first([ts, *tie_breakers]))
     last_in_bucket = F.lead(F.lit(1)).over(in_bucket).isNull()
     after = F.coalesce(F.col("_following"), F.lit(default).cast("timestamp")) if default else F.col("_following")
-    out = (rows.join(following, on, "left")
+    out = (rows.join(following, parts, "left")
            .withColumn(alias, F.when(last_in_bucket, after).otherwise(F.lead(ts).over(in_bucket))))
     if number:
         out = out.withColumn(number, F.col("_before") + F.row_number().over(in_bucket))
-    return out.drop("_b", "_fb", "_following", "_before", *[f"_k{i}" for i in range(len(key))])
+    return out.drop(*safe, "_b", "_following", "_before")
 
 
 def close_versions(df: DataFrame, key: Sequence[str], valid_from: str, tie_breakers: Sequence[str] = (),
