@@ -78,25 +78,36 @@ def check_ordering(df: DataFrame, key: str, earlier: str, later: str) -> DataFra
 def check_no_overlap(df: DataFrame, key: str, version: str, start: str, end: str) -> DataFrame:
     """Ordered pairs of distinct versions of one key whose half-open windows overlap.
 
-    A window pass per key first keeps only versions that can overlap anything (the next start
-    before this end, or an earlier end after this start); only those meet in the self join, so
-    clean histories never pair their versions.
+    Work follows the number of overlapping pairs, not the square of a key's versions.  Versions
+    are numbered per key by (start, version); the versions starting inside a version's window
+    are then the next ``k`` positions, where ``k`` is the count of the key's starts before its end
+    minus its own position.  That count comes from one ordered pass over starts and ends, and
+    each candidate partner is fetched by an equi-join on (key, position).  Each pair is found
+    from its earlier version and mirrored.
     """
     bounded = df.filter(F.col(start).isNotNull() & F.col(end).isNotNull()).select(key, version, start, end)
-    w = Window.partitionBy(key).orderBy(start, version)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    candidates = (bounded.withColumn("_next_start", F.lead(start).over(w))
-                  .withColumn("_earlier_end", F.max(end).over(earlier))
-                  .filter((F.col("_next_start") < F.col(end)) | (F.col("_earlier_end") > F.col(start)))
-                  .drop("_next_start", "_earlier_end"))
-    a = candidates.alias("a")
-    b = candidates.alias("b")
-    pairs = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col(f"a.{version}") != F.col(f"b.{version}"))
-                   & (F.col(f"a.{start}") < F.col(f"b.{end}")) & (F.col(f"b.{start}") < F.col(f"a.{end}")))
-    return pairs.select(F.col(f"a.{key}").alias(key), F.col(f"a.{version}").alias("version_a"),
-                        F.col(f"b.{version}").alias("version_b"), F.col(f"a.{start}").alias(f"{start}_a"),
-                        F.col(f"a.{end}").alias(f"{end}_a"), F.col(f"b.{start}").alias(f"{start}_b"),
-                        F.col(f"b.{end}").alias(f"{end}_b"))
+    numbered = bounded.withColumn("_pos", F.row_number().over(Window.partitionBy(key).orderBy(start, version)))
+    # Ends sort before starts at the same instant, so a running count of starts at an end counts
+    # the starts strictly before it.
+    marks = (numbered.select(key, "_pos", F.col(end).alias("_t"), F.lit(0).alias("_is_start"))
+             .unionByName(numbered.select(key, "_pos", F.col(start).alias("_t"), F.lit(1).alias("_is_start"))))
+    running = Window.partitionBy(key).orderBy("_t", "_is_start").rowsBetween(Window.unboundedPreceding, 0)
+    before_end = (marks.withColumn("_starts_before", F.sum("_is_start").over(running))
+                  .filter(F.col("_is_start") == 0).select(key, "_pos", "_starts_before"))
+    a = (numbered.join(before_end, [key, "_pos"])
+         .filter(F.col("_starts_before") > F.col("_pos"))
+         .select(F.col(key), F.col(version).alias("version_a"), F.col(start).alias("_sa"), F.col(end).alias("_ea"),
+                 F.explode(F.sequence(F.col("_pos") + 1, F.col("_starts_before"))).alias("_pos")))
+    b = numbered.select(key, "_pos", F.col(version).alias("version_b"), F.col(start).alias("_sb"),
+                        F.col(end).alias("_eb"))
+    forward = (a.join(b, [key, "_pos"])
+               .filter((F.col("_sa") < F.col("_eb")) & (F.col("_sb") < F.col("_ea"))
+                       & (F.col("version_a") != F.col("version_b"))))
+    cols = {"version_a": "version_b", "version_b": "version_a", "_sa": "_sb", "_ea": "_eb", "_sb": "_sa", "_eb": "_ea"}
+    mirrored = forward.select(key, *[F.col(v).alias(k) for k, v in cols.items()])
+    pairs = forward.select(key, *cols).unionByName(mirrored)
+    return pairs.select(key, "version_a", "version_b", F.col("_sa").alias(f"{start}_a"), F.col("_ea").alias(f"{end}_a"),
+                        F.col("_sb").alias(f"{start}_b"), F.col("_eb").alias(f"{end}_b"))
 
 
 def check_suite(results: Mapping[str, tuple[DataFrame, str, str | None]]) -> DataFrame:

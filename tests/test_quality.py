@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from compare import spark_rows
+from pyspark.sql import functions as F
 
 from excursio.jobs import quality as jobs
 from excursio.operators import audit
@@ -67,6 +69,35 @@ def test_overlap_pairs_both_ways_and_touching_passes(spark):
     assert got == [(2, 1, 2), (2, 2, 1)]
 
 
+def test_overlap_pairs_equal_plain_self_join(spark):
+    """Random versions (ties, touching, empty and inverted windows, NULL bounds) against every pair."""
+    rnd = random.Random(5)
+
+    def t(h):
+        return None if h is None else dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(hours=h)
+
+    rows = []
+    for sup in range(1, 6):
+        for v in range(1, 41 if sup == 1 else 8):          # supplier 1 holds most versions
+            s = rnd.choice([None] + list(range(0, 60, 3)) * 3)
+            e = rnd.choice([None, s, (s or 0) - 2] + [(s or 0) + rnd.randrange(1, 20) for _ in range(6)])
+            rows.append((sup, v, t(s), t(e)))
+    rows += [(None, 1, t(0), t(5)), (None, 2, t(1), t(6))]  # NULL supplier: never paired
+    df = spark.createDataFrame(rows, "supplier_id bigint, version_number int, valid_from timestamp, "
+                                     "valid_to timestamp")
+    a, b = df.alias("a"), df.alias("b")
+    expected = a.join(b, (F.col("a.supplier_id") == F.col("b.supplier_id"))
+                      & (F.col("a.version_number") != F.col("b.version_number"))
+                      & (F.col("a.valid_from") < F.col("b.valid_to")) & (F.col("b.valid_from") < F.col("a.valid_to")))
+    expected = expected.select("a.supplier_id", F.col("a.version_number").alias("version_a"),
+                               F.col("b.version_number").alias("version_b"), F.col("a.valid_from").alias("valid_from_a"),
+                               F.col("a.valid_to").alias("valid_to_a"), F.col("b.valid_from").alias("valid_from_b"),
+                               F.col("b.valid_to").alias("valid_to_b"))
+    got = plan.check_scd2_overlap(df)
+    assert got.columns == expected.columns
+    assert spark_rows(got) == spark_rows(expected) and got.count() > 0
+
+
 def test_suite_outcomes(spark, sf0001):
     report = {r.check_name: r for r in jobs.run_data_tests(spark, sf0001).collect()}
     assert len(report) == 8
