@@ -1,4 +1,4 @@
-"""Connected components of a membership graph by iterative min-label propagation."""
+"""Connected components of a graph, labelled in rounds that grow with the logarithm of its longest chain."""
 
 from __future__ import annotations
 
@@ -8,31 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def link_components(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Label the nodes of ``links`` (columns ``src`` and ``dst``) with the smallest node they reach.
+
+    Returns ``node`` and ``component_id``.  Links to null are ignored; a node linked only with itself
+    is its own component.  Each round hangs every node's larger neighbours below its smallest one and
+    then its smaller neighbours too, until each component is a star around its smallest node.
+    ``cut_lineage`` stores each round's links, so a later failure does not repeat earlier rounds.
+    """
+    pairs = links.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"),
+                         (F.col("src").isNotNull() & F.col("dst").isNotNull()).alias("_both")).filter("_both").drop("_both")
+    pairs = cut_lineage(pairs.distinct())
+    edges, before = pairs.filter("u != v"), None
+    while True:
+        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if state == before:
+            break
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        hung = both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = hung.groupBy("u").agg(F.min("v").alias("m"))
+        edges = cut_lineage(hung.join(lowest, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                                          F.col("m").alias("v")).unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+    labelled = edges.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return nodes.join(labelled, "node", "left").select("node", F.coalesce("component_id", "node").alias("component_id"))
+
+
 def connected_components(memberships: DataFrame, group: str, member: str,
-                         cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df,
-                         max_rounds: int = 200) -> DataFrame:
+                         cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Label every member with the smallest member id of its component.
 
-    Two members are linked when they share a group.  Each round passes the smallest label of a
-    group's members to the group and back to its members (two aggregations over distinct
-    pairs), until no label changes.  Labels are cut from their lineage each round, so a long
-    chain of rounds restarts from the last round after a failure.
+    Two members are linked when they share a group: each member is linked with its group's smallest.
     """
-    pairs = (memberships.select(F.col(group).alias("_g"), F.col(member).alias("_m"))
-             .filter(F.col("_g").isNotNull() & F.col("_m").isNotNull()).distinct())
-    pairs = cut_lineage(pairs)
-    labels = pairs.select("_m").distinct().withColumn("_label", F.col("_m"))
-    for _ in range(max_rounds):
-        group_min = pairs.join(labels, "_m").groupBy("_g").agg(F.min("_label").alias("_gl"))
-        proposed = pairs.join(group_min, "_g").groupBy("_m").agg(F.min("_gl").alias("_new"))
-        merged = (labels.join(proposed, "_m", "left")
-                  .select("_m", F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-                          (F.col("_new") < F.col("_label")).alias("_changed")))
-        merged = cut_lineage(merged)
-        changed = merged.filter(F.col("_changed")).limit(1).count()
-        labels = merged.select("_m", "_label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    return labels.select(F.col("_m").alias(member), F.col("_label").alias("component_id"))
+    pairs = memberships.select(F.col(group).alias("_g"), F.col(member).alias("src")).dropna()
+    hubs = pairs.groupBy("_g").agg(F.min("src").alias("dst"))
+    return (link_components(pairs.join(hubs, "_g").select("src", "dst"), cut_lineage)
+            .withColumnRenamed("node", member))
