@@ -110,7 +110,7 @@ def _answer(part: pa.Table) -> pa.Table:
     asked = part.filter(pc.is_valid(part["owners"]))
     items = np.frombuffer(b"".join(asked["items"].to_pylist()), np.uint64)
     owners = [np.frombuffer(o, np.int16) for o in asked["owners"].to_pylist()]
-    uids = np.concatenate([np.zeros(0, np.int64), *(np.where(o >= 0, base + o, -1) for base, o in zip(asked["uid"].to_pylist(), owners))])
+    uids = np.concatenate([np.zeros(0, np.int64), *(np.where(o >= 0, base + o.astype(np.int64), -1) for base, o in zip(asked["uid"].to_pylist(), owners))])
     order = np.argsort(items)
     items, uids = items[order], uids[order]
     same = items[1:] == items[:-1]
