@@ -5,7 +5,8 @@ of a group of copies; it keeps one node per distinct set and finds every compone
 
 1. Shingles that only one document has are set aside.  Each task first compares its own documents and
    then sends every distinct shingle once, so a passage in a third of all texts makes few rows.
-   A document can only be linked if three quarters of its set are left.
+   A document can only be linked if three quarters of its set are left.  Sets are counted by 64-bit
+   hashes and compared by 48 bits of them, enough to tell the shingles of two documents apart.
 2. Nodes that share a minimum hash are compared with the most typical one among them, which joins
    large groups of copies by as many links as they have members.
 3. For links between the components found so far, each node announces a prefix of its shingles, rarest
@@ -39,6 +40,16 @@ LEVELS = (1, 2, 4, 8, 16, 32)
 VERIFY_COST = 20
 
 
+def _pack(items: np.ndarray) -> bytes:
+    """Sorted 48-bit hashes as differences, split into byte planes: the upper planes are all but zero,
+    so the shuffle's compression leaves about half of the bytes."""
+    return np.diff(items, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _grouped(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
     """Distinct owners and the list of values of each."""
     order = np.argsort(owners, kind="stable")
@@ -58,7 +69,7 @@ def _send(parts: int):
         seen: set[bytes | None] = {None}
         new = [not (node in seen or seen.add(node)) for node in nodes]
         sizes = np.array([len(s) if fresh else 0 for s, fresh in zip(sets, new)])
-        items = np.concatenate([np.zeros(0, np.uint64), *(s for s, fresh in zip(sets, new) if fresh)])
+        items = np.concatenate([np.zeros(0, np.uint64), *(s for s, fresh in zip(sets, new) if fresh)]) >> np.uint64(16)
         owners = np.repeat(np.arange(len(sets), dtype=np.int16), sizes)
         order = np.argsort(items)
         items, owners = items[order], owners[order]
@@ -71,7 +82,7 @@ def _send(parts: int):
         ends = lists.offsets.to_numpy()
         told = [flat[ends[k] : ends[k + 1]].tobytes() if (k := shared.get(i)) is not None else b"" for i in range(len(sets))]
         asked, owner = items[first], np.where(count > 1, np.int16(-1), owners[first])
-        cut = np.searchsorted((asked >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        cut = np.searchsorted((asked >> np.uint64(16)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         sent = [i for i in range(parts) if cut[i + 1] > cut[i]]
         n, m = len(sets), len(sent)
         return pa.RecordBatch.from_arrays([
@@ -80,7 +91,7 @@ def _send(parts: int):
             pa.array(ids + [None] * m, pa.int64()),
             pa.array([len(s) for s in sets] + [None] * m, pa.int64()),
             pa.array(nodes + [None] * m, pa.binary()),
-            pa.array(told + [asked[cut[i] : cut[i + 1]].tobytes() for i in sent], pa.binary()),
+            pa.array(told + [_pack(asked[cut[i] : cut[i + 1]]) for i in sent], pa.binary()),
             pa.array([None] * n + [owner[cut[i] : cut[i + 1]].tobytes() for i in sent], pa.binary()),
         ], names=list(_SENT))
 
@@ -108,7 +119,7 @@ def _answer(part: pa.Table) -> pa.Table:
     """Pass documents on, and tell owners which of their shingles other chunks have too."""
     documents = part.filter(pc.is_null(part["owners"]))
     asked = part.filter(pc.is_valid(part["owners"]))
-    items = np.frombuffer(b"".join(asked["items"].to_pylist()), np.uint64)
+    items = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, asked["items"].to_pylist())])
     owners = [np.frombuffer(o, np.int16) for o in asked["owners"].to_pylist()]
     uids = np.concatenate([np.zeros(0, np.int64), *(np.where(o >= 0, base + o.astype(np.int64), -1) for base, o in zip(asked["uid"].to_pylist(), owners))])
     order = np.argsort(items)
@@ -206,10 +217,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     linked = texts.filter((F.col("n_shingles") > 0) & (4 * F.size("items") >= 3 * F.col("n_shingles")))
     candidates = linked.groupBy("node").agg(F.min("uid").alias("id"), F.first("n_shingles").alias("n"),
                                             F.max_by("items", F.size("items")).alias("items"))
-    entries = candidates.select("id", "node", "n", F.explode("items").alias("item"))
-    frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("df")).filter("df > 1")
-    nodes = stored(entries.join(frequent, "item").groupBy("id", "node", "n")
-                   .agg(F.sort_array(F.collect_list(F.struct("df", "item"))).alias("ranked"))
+    candidates = stored(candidates, "candidates")
+    entries = candidates.select("id", F.explode("items").alias("item"))
+    frequent = entries.groupBy("item").agg(F.count(F.lit(1)).cast("int").alias("df")).filter("df > 1")
+    ranked = entries.join(frequent, "item").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "item"))).alias("ranked"))
+    nodes = stored(candidates.drop("items").join(ranked, "id")
                    .filter(4 * F.size("ranked") >= 3 * F.col("n")).withColumn("items", F.col("ranked.item")), "nodes")
     keep = lambda df: stored(df, "links")
     near = keep(_similar(_leader_pairs(nodes), nodes))
