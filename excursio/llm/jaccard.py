@@ -159,9 +159,14 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _leader_pairs(nodes: DataFrame) -> DataFrame:
     """Each node with the most typical node among those that share one of its minimum hashes."""
-    keys = F.array(*[F.array_min(F.transform("items", lambda i, k=k: F.xxhash64(i, F.lit(k)))) for k in range(LEADER_HASHES)])
-    keyed = nodes.select("id", (F.size("items") / F.col("n")).alias("shared"), F.posexplode(keys).alias("k", "key"))
-    leaders = keyed.groupBy("k", "key").agg(F.max_by("id", F.struct("shared", "id")).alias("dst"))
+    def minimum(k: int):
+        return F.array_min(F.transform("items", lambda item: F.xxhash64(item, F.lit(k))))
+
+    keys = F.array(*map(minimum, range(LEADER_HASHES)))
+    # The more documents have a node's shingles, the nearer it is to the text that its group varies.
+    typical = F.aggregate("ranked", F.lit(0).cast("long"), lambda total, r: total + r["df"]) / F.col("n")
+    keyed = nodes.select("id", typical.alias("typical"), F.posexplode(keys).alias("k", "key"))
+    leaders = keyed.groupBy("k", "key").agg(F.max_by("id", F.struct("typical", "id")).alias("dst"))
     return keyed.join(leaders, ["k", "key"]).select(F.col("id").alias("src"), "dst").filter("src != dst").distinct()
 
 
