@@ -66,8 +66,7 @@ def incremental_booking_fact_by_day(spark: SparkSession, root: str, days: Sequen
     else:
         if not include_null:
             fact = fact.filter(F.col("checkout_date").isNotNull())
-        (fact.hint("rebalance", "checkout_date").write.mode("overwrite").format("parquet")
-         .partitionBy("checkout_date").saveAsTable(table))
+        save_table(fact.hint("rebalance", "checkout_date"), table, partition_by=["checkout_date"])
     return spark.table(table)
 
 

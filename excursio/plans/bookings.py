@@ -209,56 +209,4 @@ def _fact_sql() -> str:
     return BOOKING_FACT_SQL.replace("{parsed_destinations}", PARSED_DESTINATIONS_SQL)
 
 
-BASE_MEASURES_SQL = """
-count(booking_id) AS total_bookings,
-count(CASE WHEN NOT is_cancelled THEN 1 END) AS confirmed_bookings,
-count(CASE WHEN is_cancelled THEN 1 END) AS cancelled_bookings,
-CAST(sum(number_of_participants) AS BIGINT) AS total_participants,
-CAST(sum(total_price_in_cents) AS BIGINT) AS gross_bookings_in_cents,
-CAST(sum(CASE WHEN NOT is_cancelled THEN total_price_in_cents ELSE 0 END) AS BIGINT) AS net_bookings_in_cents,
-CAST(sum(commission_in_cents) AS BIGINT) AS total_commission_in_cents
-"""
-
 FACT_SQL = _fact_sql()
-
-CHECKOUT_DAILY_SQL = f"""
-SELECT *, CASE WHEN total_bookings = 0 THEN 0.0 ELSE cancelled_bookings / total_bookings END AS cancellation_rate
-FROM (SELECT checkout_date, {BASE_MEASURES_SQL} FROM ({FACT_SQL}) GROUP BY checkout_date)
-"""
-
-DESTINATION_DAILY_SQL = f"""
-SELECT checkout_date, destination_id, destination_name, destination_country, destination_continent,
-       {BASE_MEASURES_SQL}
-FROM ({FACT_SQL})
-GROUP BY checkout_date, destination_id, destination_name, destination_country, destination_continent
-"""
-
-SUPPLIER_MONTHLY_SQL = f"""
-SELECT CAST(date_trunc('month', checkout_date) AS TIMESTAMP) AS checkout_month, supplier_id, {BASE_MEASURES_SQL},
-       CAST(sum(supplier_payout_in_cents) AS BIGINT) AS total_supplier_payout_in_cents
-FROM ({FACT_SQL})
-GROUP BY 1, 2
-"""
-
-TOUR_CATEGORY_MONTHLY_SQL = f"""
-SELECT *, CASE WHEN total_bookings = 0 THEN 0.0 ELSE cancelled_bookings / total_bookings END AS cancellation_rate
-FROM (SELECT CAST(date_trunc('month', checkout_date) AS TIMESTAMP) AS checkout_month, tour_category,
-             {BASE_MEASURES_SQL}, avg(total_price_in_cents) AS avg_booking_value_in_cents
-      FROM ({FACT_SQL}) GROUP BY 1, 2)
-"""
-
-MILESTONES_SQL = """
-SELECT booking_id, pending_at, confirmed_at, cancellation_requested_at, cancelled_at, cancelled_by,
-       confirmed_at IS NOT NULL AS is_confirmed, cancelled_at IS NOT NULL AS is_cancelled,
-       CAST(floor(epoch(confirmed_at)) AS BIGINT) - CAST(floor(epoch(pending_at)) AS BIGINT) AS seconds_pending_to_confirmed,
-       CAST(floor(epoch(cancelled_at)) AS BIGINT)
-           - CAST(floor(epoch(cancellation_requested_at)) AS BIGINT) AS seconds_request_to_cancellation
-FROM (SELECT booking_id,
-             min(CASE WHEN booking_status = 'pending' THEN changed_at END) AS pending_at,
-             min(CASE WHEN booking_status = 'confirmed' THEN changed_at END) AS confirmed_at,
-             min(CASE WHEN booking_status = 'cancellation_requested' THEN changed_at END)
-                 AS cancellation_requested_at,
-             min(CASE WHEN booking_status = 'cancelled' THEN changed_at END) AS cancelled_at,
-             max(CASE WHEN booking_status = 'cancelled' THEN changed_by END) AS cancelled_by
-      FROM booking_status_history GROUP BY booking_id)
-"""

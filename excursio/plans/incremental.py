@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import ACCEPTED_BOOKING_STATUSES
+from ..sources.sinks import save_table
 
 QUARANTINE_RULES = ("booking_id_null", "booking_id_repeated", "tour_id_null", "customer_id_null",
                     "status_not_accepted")
@@ -79,23 +80,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def swap_in(df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` with ``df`` even when ``df`` reads ``name``.
 
-    The new state is written to ``<name>__next`` first; only then is the old table dropped and
-    the new one renamed.  A stop between the two leaves the complete new state in
-    ``<name>__next``, which ``recover`` renames on the next run.
+    The new state is written in full to ``<name>__next`` before ``name`` is replaced from it.  After a
+    stop between the two, ``recover`` finishes the replacement on the next run.
     """
-    spark = df.sparkSession
-    staging = f"{name}__next"
-    df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name)
+    return save_table(save_table(df, f"{name}__next"), name)
 
 
 def recover(spark: SparkSession, name: str) -> None:
-    """Finish a swap that stopped after the old table was dropped."""
-    staging = f"{name}__next"
-    if not table_exists(spark, name) and table_exists(spark, staging):
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    """Finish a swap that stopped while the table was being replaced."""
+    if not table_exists(spark, name) and table_exists(spark, f"{name}__next"):
+        save_table(spark.table(f"{name}__next"), name)
 
 
 def write_day_partitions(fact: DataFrame, name: str, day: str = "checkout_date") -> None:
@@ -109,7 +103,7 @@ def write_day_partitions(fact: DataFrame, name: str, day: str = "checkout_date")
     spark = fact.sparkSession
     fact = fact.hint("rebalance", day)
     if not table_exists(spark, name):
-        fact.write.mode("overwrite").format("parquet").partitionBy(day).saveAsTable(name)
+        save_table(fact, name, partition_by=[day])
         return
     columns = spark.table(name).columns
     key = "spark.sql.sources.partitionOverwriteMode"

@@ -168,23 +168,14 @@ daily AS (SELECT CAST(timezone('UTC', checkout_at) AS DATE) AS metric_day,
                  CAST(sum(total_price_in_cents) AS BIGINT) AS gross_bookings, count(booking_id) AS booking_count
           FROM bookings GROUP BY 1)
 SELECT s.metric_day, d.gross_bookings, d.booking_count FROM spine s LEFT JOIN daily d USING (metric_day)
-"""
-    from .bookings import CHECKOUT_DAILY_SQL
-    rollup = f"""
-SELECT CAST(date_trunc('month', checkout_date) AS DATE) AS checkout_month,
-       CAST(sum(total_bookings) AS BIGINT) AS daily_total_bookings,
-       CAST(sum(confirmed_bookings) AS BIGINT) AS daily_confirmed_bookings,
-       CAST(sum(gross_bookings_in_cents) AS BIGINT) AS daily_gross_in_cents,
-       CAST(sum(net_bookings_in_cents) AS BIGINT) AS daily_net_in_cents
-FROM ({CHECKOUT_DAILY_SQL}) GROUP BY 1
 """
     reviews = f"""
 SELECT t.supplier_id, {_month('r.created_at')} AS metric_month, count(r.review_id) AS reviews_count,
        count(CASE WHEN r.status = 'active' THEN 1 END) AS active_reviews_count
 FROM reviews r LEFT JOIN tours t ON r.activity_id = t.tour_id GROUP BY 1, 2
 """
-    return by_continent_category, simple, rate, series, rollup, reviews
+    return by_continent_category, simple, rate, series, reviews
 
 
 (MEASURES_BY_CONTINENT_CATEGORY_SQL, SIMPLE_METRICS_MONTHLY_SQL, CANCELLATION_RATE_BY_SUPPLIER_SQL,
- METRIC_TIME_SERIES_DAILY_SQL, DAILY_MEASURES_MONTHLY_SQL, REVIEW_MEASURES_BY_SUPPLIER_MONTH_SQL) = _sql()
+ METRIC_TIME_SERIES_DAILY_SQL, REVIEW_MEASURES_BY_SUPPLIER_MONTH_SQL) = _sql()

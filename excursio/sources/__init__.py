@@ -3,7 +3,7 @@
 from .calendars import date_spine, lifecycle_spine, metric_time_spine
 from .readers import Sources, load_csv, read_source
 from .schemas import RAW_SCHEMAS, SOURCE_NAMES, schema_of
-from .sinks import export_csv, save_table, save_view, with_descriptions
+from .sinks import export_csv, save_table, save_view, table_folder, with_descriptions
 
 __all__ = [
     "RAW_SCHEMAS", "SOURCE_NAMES", "Sources", "date_spine", "export_csv", "lifecycle_spine", "load_csv",

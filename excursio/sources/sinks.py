@@ -20,6 +20,14 @@ def with_descriptions(df: DataFrame, column_comments: Mapping[str, str]) -> Data
     return df
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` is stored.
+
+    Naming the folder lets any process replace the table, also one whose catalog does not list it.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('.', '/')}"
+
+
 def save_table(df: DataFrame, name: str, comment: str | None = None,
                column_comments: Mapping[str, str] | None = None,
                partition_by: Sequence[str] | None = None,
@@ -36,7 +44,7 @@ def save_table(df: DataFrame, name: str, comment: str | None = None,
     if bucket_by:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartition(buckets, *bucket_by)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = out.write.mode("overwrite").format("parquet").option("path", table_folder(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
@@ -58,21 +66,18 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description
 
 
-def export_csv(df: DataFrame, path: str, order_by: Sequence[str], rows: int | None = None,
-               single_file_max_rows: int = 5_000_000) -> int:
-    """Write ``df`` as headed CSV ordered by ``order_by``; NULL is an empty field, quoting only where needed.
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> int:
+    """Write ``df`` as one headed CSV file ordered by ``order_by``; NULL is an empty field, quoting only where needed.
 
-    Nothing is written for an empty input.  Extracts up to ``single_file_max_rows`` rows land in
-    one file; larger ones are written as range-partitioned part files whose order, read by part
-    number, is the global order.  Returns the number of rows written.
+    An empty input leaves no data file, also where an earlier run wrote one.  Returns the number of rows written.
     """
-    if rows is None:
-        rows = df.count()
+    rows = df.count()
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).coalesce(1)
     if rows == 0:
+        # An empty table with a partition column writes no file, and overwriting removes the old one.
+        ordered = df.limit(0).withColumn("_none", F.lit(0))
+        ordered.write.mode("overwrite").partitionBy("_none").csv(path)
         return 0
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    if rows <= single_file_max_rows:
-        ordered = ordered.coalesce(1)
     (ordered.write.mode("overwrite")
      .option("header", True)
      .option("quote", '"')

@@ -19,7 +19,6 @@ UTC = dt.timezone.utc
     (jobs.simple_metrics_monthly, M.SIMPLE_METRICS_MONTHLY_SQL),
     (jobs.cancellation_rate_by_supplier, M.CANCELLATION_RATE_BY_SUPPLIER_SQL),
     (jobs.metric_time_series_daily, M.METRIC_TIME_SERIES_DAILY_SQL),
-    (jobs.daily_measures_monthly_rollup, M.DAILY_MEASURES_MONTHLY_SQL),
     (jobs.review_measures_by_supplier_month, M.REVIEW_MEASURES_BY_SUPPLIER_MONTH_SQL),
     (jobs.top_destinations_monthly, A.TOP_DESTINATIONS_MONTHLY_SQL),
     (jobs.tour_performance_scorecard, A.TOUR_SCORECARD_SQL),

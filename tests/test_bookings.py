@@ -33,11 +33,6 @@ def _row(booking_id, status="active", price=1000, rate="0.2000", checkout=None,
 
 @pytest.mark.parametrize("job,sql", [
     (jobs.booking_fact, plan.FACT_SQL),
-    (jobs.agg_bookings_checkout_daily, plan.CHECKOUT_DAILY_SQL),
-    (jobs.agg_bookings_destination_daily, plan.DESTINATION_DAILY_SQL),
-    (jobs.agg_bookings_supplier_monthly, plan.SUPPLIER_MONTHLY_SQL),
-    (jobs.agg_bookings_tour_category_monthly, plan.TOUR_CATEGORY_MONTHLY_SQL),
-    (jobs.booking_milestones, plan.MILESTONES_SQL),
     (jobs.classify_destination_names, places.CLASSIFIED_DESTINATIONS_SQL),
     (jobs.dim_destinations, places.DIM_DESTINATIONS_SQL),
 ])
@@ -135,3 +130,40 @@ def test_place_names(spark):
         (4, "Berlin,Germany", "Berlin,Germany", "Unknown", "Other"),
         (5, "Paris, France ", "Paris", "France ", "Other"), (6, "Lima, Peru", "Lima", "Peru", "South America"),
     ]
+
+
+def test_aggregates_of_hand_made_bookings(spark):
+    from pyspark.sql import functions as F
+
+    from excursio.functions import commission_split
+    april = dt.datetime(2024, 4, 2, 9, tzinfo=UTC)
+    staged = stage_bookings(_bookings(spark, [
+        _row(1, price=1000), _row(2, status="canceled", price=500), _row(3, price=300, checkout=april, participants=1)]))
+    commission, payout = commission_split()
+    fact = staged.select("*", commission.alias("commission_in_cents"), payout.alias("supplier_payout_in_cents"), F.to_date("checkout_at").alias("checkout_date"), F.lit("walks").alias("tour_category"),
+                         *[F.lit("x").alias(f"destination_{c}") for c in ("name", "country", "continent")])
+    march, second = dt.date(2024, 3, 1), dt.date(2024, 4, 2)
+    # total, confirmed, cancelled, participants, gross, net, commission
+    first_day, second_day = (2, 1, 1, 4, 1500, 1000, 300), (1, 1, 0, 1, 300, 300, 60)
+    measures = ["total_bookings", "confirmed_bookings", "cancelled_bookings", "total_participants",
+                "gross_bookings_in_cents", "net_bookings_in_cents", "total_commission_in_cents"]
+    daily = plan.agg_bookings_checkout_daily(fact)
+    assert spark_rows(daily, ["checkout_date", *measures, "cancellation_rate"]) == [
+        (march, *first_day, 0.5), (second, *second_day, 0.0)]
+    for by_group in (plan.agg_bookings_destination_daily, plan.agg_bookings_supplier_monthly, plan.agg_bookings_tour_category_monthly):
+        assert sorted(map(tuple, by_group(fact).select(*measures).collect())) == sorted([first_day, second_day])
+    assert [r[0] for r in plan.agg_bookings_supplier_monthly(fact).orderBy("checkout_month")
+            .select("total_supplier_payout_in_cents").collect()] == [1200, 240]
+
+
+def test_milestones_of_hand_made_events(spark):
+    def at(minute):
+        return dt.datetime(2024, 1, 1, 0, minute, tzinfo=UTC)
+
+    events = spark.createDataFrame([
+        (1, "pending", at(1), "system"), (1, "confirmed", at(3), "supplier"), (1, "confirmed", at(2), "supplier"),
+        (1, "cancelled", at(9), "agent"), (1, "cancelled", at(8), "customer"), (2, "amended", at(5), "agent")],
+        RAW_SCHEMAS["booking_status_history"])
+    got = plan.booking_milestones(events).orderBy("booking_id").select(
+        "is_confirmed", "is_cancelled", "cancelled_by", "seconds_pending_to_confirmed", "seconds_request_to_cancellation")
+    assert [tuple(r) for r in got.collect()] == [(True, True, "customer", 60, None), (False, False, None, None, None)]
