@@ -20,6 +20,8 @@ from .storage import stored
 TRAINING_ROWS = 12_000
 VOCABULARY = 20_000
 FOLDS = 3
+# Every step of the optimiser visits all tasks that hold training rows; there are few rows, so few tasks.
+TRAINING_TASKS = 2
 
 
 def _words(text: str) -> Column:
@@ -62,8 +64,9 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ke
     Rows with a null label are left out.  The fold of a row follows from its key.
     """
     rows = labelled.dropna(subset=categories).select(key, *[F.col(c).cast("double").alias(c) for c in categories], _words(text).alias("_words"))
+    rows = stored(rows, "labelled")
     vocabulary = CountVectorizer(inputCol="_words", outputCol="_counts", binary=True, vocabSize=VOCABULARY, minDF=3).fit(rows)
-    rows = stored(vocabulary.transform(rows).drop("_words").withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(FOLDS))), "training").cache()
+    rows = stored(vocabulary.transform(rows).drop("_words").withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(FOLDS))), "training").coalesce(TRAINING_TASKS).cache()
     models: dict[str, LogisticRegressionModel] = {}
     for i, category in enumerate(categories):
         before = categories[:i]
@@ -76,7 +79,7 @@ def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", ke
             for more in unseen[1:]:
                 joined = joined.unionByName(more)
             rows.unpersist()
-            rows = stored(joined, "training").cache()
+            rows = stored(joined, "training").coalesce(TRAINING_TASKS).cache()
     rows.unpersist()
     return Chain(vocabulary, models)
 
