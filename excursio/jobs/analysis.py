@@ -20,7 +20,7 @@ def booking_measures_by_continent_category(spark: SparkSession, root: str) -> Da
 
 
 def simple_metrics_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return M.simple_metrics(booking_fact(spark, root), list(M.SIMPLE_METRICS),
+    return M.simple_metrics(booking_fact(spark, root, lookups=("destinations",)), list(M.SIMPLE_METRICS),
                             ["metric_month", "destination_continent"])
 
 
@@ -35,7 +35,7 @@ def metric_time_series_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_measures_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return M.daily_measures_rollup(booking_plan.agg_bookings_checkout_daily(booking_fact(spark, root)))
+    return M.daily_measures_rollup(booking_plan.agg_bookings_checkout_daily(booking_fact(spark, root, lookups=())))
 
 
 def review_measures_by_supplier_month(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,7 @@ def review_measures_by_supplier_month(spark: SparkSession, root: str) -> DataFra
 
 
 def top_destinations_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_destinations_monthly(booking_fact(spark, root))
+    return A.top_destinations_monthly(booking_fact(spark, root, lookups=("destinations",)))
 
 
 def tour_performance_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +111,19 @@ def booking_milestone_funnel(spark: SparkSession, root: str) -> DataFrame:
     src = open_sources(spark, root)
     return A.booking_milestone_funnel(staged(src, "bookings"),
                                       booking_plan.booking_milestones(staged(src, "booking_status_history")))
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_retention_cohorts(staged(open_sources(spark, root), "bookings"))
+
+
+def reconcile_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    src = open_sources(spark, root)
+    return booking_plan.reconcile_cancellations(staged(src, "bookings"),
+                                                booking_plan.booking_milestones(staged(src, "booking_status_history")))
+
+
+def bookings_with_supplier_version(spark: SparkSession, root: str) -> DataFrame:
+    src = open_sources(spark, root)
+    return supply_plan.bookings_with_supplier_version(staged(src, "bookings"),
+                                                      supply_plan.dim_suppliers_history(staged(src, "supplier_history")))

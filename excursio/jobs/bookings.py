@@ -18,10 +18,10 @@ from ..sources.schemas import SOURCE_DESCRIPTIONS
 from .common import AS_OF, open_sources, staged
 
 
-def booking_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The booking fact, built lazily from the raw bookings, tours and destinations."""
+def booking_fact(spark: SparkSession, root: str, lookups: tuple[str, ...] = ("tours", "destinations")) -> DataFrame:
+    """The booking fact, built lazily from the raw bookings and the ``lookups`` whose columns are wanted."""
     src = open_sources(spark, root)
-    return plan.bookings_enriched(staged(src, "bookings"), staged(src, "tours"), staged(src, "destinations"))
+    return plan.bookings_enriched(staged(src, "bookings"), **{name: staged(src, name) for name in lookups})
 
 
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -78,20 +78,20 @@ def bookings_with_cancellation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_bookings_checkout_daily(spark: SparkSession, root: str) -> DataFrame:
-    out = plan.agg_bookings_checkout_daily(booking_fact(spark, root))
+    out = plan.agg_bookings_checkout_daily(booking_fact(spark, root, lookups=()))
     return save_table(out, "agg_bookings_checkout_daily", comment="Daily booking measures by checkout date.")
 
 
 def agg_bookings_destination_daily(spark: SparkSession, root: str) -> DataFrame:
-    return plan.agg_bookings_destination_daily(booking_fact(spark, root))
+    return plan.agg_bookings_destination_daily(booking_fact(spark, root, lookups=("destinations",)))
 
 
 def agg_bookings_supplier_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return plan.agg_bookings_supplier_monthly(booking_fact(spark, root))
+    return plan.agg_bookings_supplier_monthly(booking_fact(spark, root, lookups=()))
 
 
 def agg_bookings_tour_category_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return plan.agg_bookings_tour_category_monthly(booking_fact(spark, root))
+    return plan.agg_bookings_tour_category_monthly(booking_fact(spark, root, lookups=("tours",)))
 
 
 def classify_destination_names(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ def predict_booking_cancellation(spark: SparkSession, root: str, cutoff: dt.date
 
 def forecast_daily_bookings(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
     """Daily bookings per destination continent for the ``horizon_days`` days after the history ends."""
-    daily = cut_lineage(M.daily_counts(booking_fact(spark, root)))
+    daily = cut_lineage(M.daily_counts(booking_fact(spark, root, lookups=("destinations",))))
     return M.forecast_daily(daily, horizon_days)
 
 

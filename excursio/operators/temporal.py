@@ -51,7 +51,7 @@ def _null_safe_key(df: DataFrame, key: Sequence[str]) -> dict[str, Column]:
 
 def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequence[ColumnLike] = (),
                   alias: str = "_next", default: dt.datetime | None = None,
-                  bucket_minutes: int = 60, number: str | None = None) -> DataFrame:
+                  bucket_minutes: int = 365 * 24 * 60, number: str | None = None) -> DataFrame:
     """Add ``alias``: the ``ts`` of each row's next row within its key, in (``ts``, ``tie_breakers``)
     order with NULLs first; ``default`` for a key's last row.  ``number`` also adds the row's
     position in that order (1, 2, ...).
@@ -61,7 +61,7 @@ def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequ
     first bucket) and ordered only inside a bucket.  A bucket's last row takes the earliest time
     of the key's next bucket, and positions are offset by the rows of earlier buckets, both from
     one small row per key and bucket, so a key holding a large share of all rows is spread over
-    as many tasks as it has buckets.  NULL keys form one key, as in a window.  The raw rows are
+    as many tasks as it has buckets.  The default of a year leaves few small rows for most logs.  NULL keys form one key, as in a window.  The raw rows are
     shuffled once: the in-bucket window reuses the partitioning of the join to the bucket rows.
     """
     width = bucket_minutes * 60 * 1_000_000
@@ -177,8 +177,10 @@ def is_latest(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> Dat
 
 def first_strictly_later(events: DataFrame, key: Sequence[str], day: str, flag: str, alias: str) -> DataFrame:
     """Forward as-of match: for each row, the earliest ``day`` of a ``flag`` row of the same key on a
-    strictly later day, as a range frame over day numbers (no self join)."""
+    strictly later day, as a range frame over day numbers (no self join).
+
+    Days run backwards, so the frame only grows and each row is added to it once."""
     num = F.unix_date(F.col(day))
-    w = (Window.partitionBy(*key).orderBy(num.cast("long"))
-         .rangeBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy(*key).orderBy(num.cast("long").desc())
+         .rangeBetween(Window.unboundedPreceding, -1))
     return events.withColumn(alias, F.min(F.when(F.col(flag), F.col(day))).over(w))

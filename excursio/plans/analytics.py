@@ -118,26 +118,34 @@ def repeat_customer_share(bookings: DataFrame, destinations: DataFrame) -> DataF
     return out.withColumn("repeat_share", F.col("repeat_customers") / F.col("customers"))
 
 
-def approx_distinct_customers(bookings: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct customers per checkout month and destination.
+def approx_distinct_customers(bookings: DataFrame) -> DataFrame:
+    """Distinct customers per checkout month and destination.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every group in one
-    partial aggregation.  Groups whose estimate is at most ``exact_below`` are then counted
-    exactly, from their rows alone, so small groups are exact and large ones stay cheap.
+    Two hash aggregates, by customer and then by group, cost less than one sketch per group in every
+    task and make every count exact.
     """
-    rows = (bookings.filter(F.col("customer_id").isNotNull())
-            .select(month_start("checkout_at").alias("checkout_month"), "destination_id", "customer_id"))
-    keys = ["checkout_month", "destination_id"]
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"),
-                                     F.count(F.lit(1)).alias("bookings"))
-    small = approx.filter(F.col("_approx") <= exact_below).select(*keys)
-    on = [rows[k].eqNullSafe(small[k]) for k in keys]
-    exact = (rows.join(small, on, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("customer_id").alias("_exact")))
-    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(*[approx[k] for k in keys],
-                         F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("approx_customers"),
-                         "bookings")
+    per_customer = (bookings.filter(F.col("customer_id").isNotNull())
+                    .groupBy(month_start("checkout_at").alias("checkout_month"), "destination_id", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("_n")))
+    return per_customer.groupBy("checkout_month", "destination_id").agg(
+        F.count(F.lit(1)).alias("approx_customers"), F.sum("_n").alias("bookings"))
+
+
+def customer_retention_cohorts(bookings: DataFrame) -> DataFrame:
+    """Retention triangle: customers by month of first checkout, and how many came back months later.
+
+    Bookings are first reduced to one row per customer and month, so a customer's window holds no
+    more rows than there are months.
+    """
+    months = (bookings.filter(F.col("customer_id").isNotNull() & F.col("checkout_at").isNotNull())
+              .select("customer_id", month_start("checkout_at").alias("_month")).distinct()
+              .withColumn("cohort_month", F.min("_month").over(Window.partitionBy("customer_id"))))
+    later = 12 * (F.year("_month") - F.year("cohort_month")) + F.month("_month") - F.month("cohort_month")
+    active = months.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active_customers"))
+    everyone = F.max(F.when(F.col("months_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", everyone).select(
+        "cohort_month", "months_later", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"))
 
 
 def approx_booking_value_quantiles(bookings: DataFrame, tours: DataFrame, accuracy: int = 1000) -> DataFrame:

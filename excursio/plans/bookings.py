@@ -38,35 +38,32 @@ FACT_COLUMN_COMMENTS = {
 }
 
 
-def bookings_enriched(bookings: DataFrame, tours: DataFrame, destinations: DataFrame) -> DataFrame:
+def bookings_enriched(bookings: DataFrame, tours: DataFrame | None = None,
+                      destinations: DataFrame | None = None) -> DataFrame:
     """Booking fact: each staged booking with its tour, its own destination and the commission split.
 
     Both lookups are left joins on the dimension key, so no booking is lost.  The tour side is
     pruned to five columns before the join; Spark broadcasts it when its measured size allows
-    and otherwise splits the hot tour's partition with adaptive skew handling.
+    and otherwise splits the hot tour's partition with adaptive skew handling.  A lookup that is
+    not given is not joined, and its columns are missing: measures alone need neither.
     """
     commission, payout = commission_split()
-    tour_attrs = tours.select(
-        "tour_id", "tour_name", "tour_category",
-        F.col("price_in_cents").alias("tour_list_price_in_cents"),
-        F.col("duration_minutes").alias("tour_duration_minutes"),
-    )
-    dest_attrs = dim_destinations(destinations).select(
-        "destination_id", "destination_name", "destination_city", "destination_country", "destination_continent",
-    )
-    return (
-        bookings
-        .join(tour_attrs, "tour_id", "left")
-        .join(dest_attrs, "destination_id", "left")
-        .select(
-            *BOOKING_COLUMNS,
-            commission.alias("commission_in_cents"), payout.alias("supplier_payout_in_cents"),
-            "checkout_at", "travel_at", "created_at", "cancelled_at",
-            "tour_name", "tour_category", "tour_list_price_in_cents", "tour_duration_minutes",
-            "destination_name", "destination_city", "destination_country", "destination_continent",
-            F.to_date("checkout_at").alias("checkout_date"), F.to_date("travel_at").alias("travel_date"),
-        )
-    )
+    joined = bookings
+    if tours is not None:
+        joined = joined.join(tours.select(
+            "tour_id", "tour_name", "tour_category",
+            F.col("price_in_cents").alias("tour_list_price_in_cents"),
+            F.col("duration_minutes").alias("tour_duration_minutes"),
+        ), "tour_id", "left")
+    if destinations is not None:
+        joined = joined.join(dim_destinations(destinations).select(
+            "destination_id", "destination_name", "destination_city", "destination_country", "destination_continent",
+        ), "destination_id", "left")
+    fact = joined.withColumns({
+        "commission_in_cents": commission, "supplier_payout_in_cents": payout,
+        "checkout_date": F.to_date("checkout_at"), "travel_date": F.to_date("travel_at"),
+    })
+    return fact.select(*[c for c in FACT_COLUMNS if c in fact.columns])
 
 
 def booking_milestones(changes: DataFrame) -> DataFrame:
@@ -130,6 +127,15 @@ def bookings_with_cancellation(bookings: DataFrame, changes: DataFrame) -> DataF
     )
 
 
+def reconcile_cancellations(bookings: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Bookings whose own status and status log disagree about cancellation, with the value at stake."""
+    logged = milestones.select("booking_id", F.col("is_cancelled").alias("_logged"),
+                               F.col("cancelled_at").alias("logged_cancelled_at"))
+    return (bookings.drop("cancelled_at").join(logged, "booking_id").filter(F.col("is_cancelled") != F.col("_logged"))
+            .select("booking_id", F.when(F.col("_logged"), "only in log").otherwise("only in bookings").alias("conflict"),
+                    "booking_status", "supplier_id", "currency_code", "total_price_in_cents", "logged_cancelled_at"))
+
+
 SNAPSHOT_COLUMNS = [
     "booking_id", "tour_id", "customer_id", "supplier_id", "destination_id", "booking_status",
     "number_of_participants", "total_price_in_cents", "currency_code", "commission_rate", "commission_in_cents",

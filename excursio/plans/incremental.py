@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ACCEPTED_BOOKING_STATUSES
@@ -21,18 +21,21 @@ QUARANTINE_RULES = ("booking_id_null", "booking_id_repeated", "tour_id_null", "c
 
 
 def booking_rule_failures(bookings: DataFrame) -> DataFrame:
-    """Each booking row with ``failed_rules``: the error-level rules it breaks, in rule order."""
-    repeats = F.count(F.lit(1)).over(Window.partitionBy("booking_id"))
+    """Each booking row with ``failed_rules``: the error-level rules it breaks, in rule order.
+
+    Only the repeated ids are joined back, so rows without an id are never gathered in one task."""
+    repeated = (bookings.filter(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1))
     status = F.col("booking_status")
     checks = {
         "booking_id_null": F.col("booking_id").isNull(),
-        "booking_id_repeated": F.col("booking_id").isNotNull() & (F.col("_n") > 1),
+        "booking_id_repeated": F.col("_n").isNotNull(),
         "tour_id_null": F.col("tour_id").isNull(),
         "customer_id_null": F.col("customer_id").isNull(),
         "status_not_accepted": status.isNotNull() & ~status.isin(*ACCEPTED_BOOKING_STATUSES),
     }
     rules = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]), lambda x: x.isNotNull())
-    return bookings.withColumn("_n", repeats).withColumn("failed_rules", rules).drop("_n")
+    return bookings.join(repeated, "booking_id", "left").select(*bookings.columns, rules.alias("failed_rules"))
 
 
 def quarantine_bookings(bookings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -100,6 +100,21 @@ def dim_suppliers_history(history: DataFrame, carry: tuple[str, ...] = ()) -> Da
     )
 
 
+def bookings_with_supplier_version(bookings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every booking with the supplier version that was valid at its checkout, NULL where none was.
+
+    An equi-join on the supplier with the validity as a join condition: a supplier with a large share
+    of all bookings is split by adaptive execution, and no pair outside its validity leaves the join.
+    """
+    at = versions.filter(F.col("valid_from") < F.col("valid_to")).select(
+        F.col("supplier_id").alias("_supplier"), "valid_from", "valid_to", "supplier_version_id", "version_number",
+        "supplier_name", "is_verified", "is_active", "operation")
+    valid = ((F.col("supplier_id") == F.col("_supplier")) & (F.col("valid_from") <= F.col("checkout_at"))
+             & (F.col("checkout_at") < F.col("valid_to")))
+    return bookings.select("booking_id", "supplier_id", "checkout_at").join(at, valid, "left").drop(
+        "_supplier", "valid_from", "valid_to")
+
+
 def supplier_current_from_versions(versions: DataFrame) -> DataFrame:
     """Current state per supplier from its open version; a trailing delete is kept and flagged."""
     return versions.filter(F.col("is_current_version")).select(

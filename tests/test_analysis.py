@@ -49,12 +49,11 @@ def test_approx_distinct_within_bound(spark, sf001, duck001):
         assert approx == n if n <= 100 else abs(approx - n) <= 0.05 * n
 
 
-def test_approx_distinct_large_group(spark):
-    # One group of 20,000 distinct customers exercises the sketch path.
+def test_distinct_customers_of_a_large_group(spark):
     rows = spark.range(20000).selectExpr("id AS customer_id", "1L AS destination_id",
                                          "TIMESTAMP '2024-01-05 10:00:00' AS checkout_at")
     (r,) = A.approx_distinct_customers(rows).collect()
-    assert abs(r.approx_customers - 20000) <= 1000 and r.bookings == 20000
+    assert (r.approx_customers, r.bookings) == (20000, 20000)
 
 
 def test_quantiles_are_values_within_rank_error(spark, sf001):

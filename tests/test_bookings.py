@@ -167,3 +167,10 @@ def test_milestones_of_hand_made_events(spark):
     got = plan.booking_milestones(events).orderBy("booking_id").select(
         "is_confirmed", "is_cancelled", "cancelled_by", "seconds_pending_to_confirmed", "seconds_request_to_cancellation")
     assert [tuple(r) for r in got.collect()] == [(True, True, "customer", 60, None), (False, False, None, None, None)]
+
+
+def test_measures_without_names_join_nothing(spark, sf0001):
+    from excursio.jobs import analysis
+
+    for query in (jobs.agg_bookings_supplier_monthly, analysis.daily_measures_monthly_rollup):
+        assert "Join" not in query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
