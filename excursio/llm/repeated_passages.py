@@ -1,7 +1,9 @@
 """Passages that several documents share, found as runs of consecutive sentences and cut out.
 
-Every run of ``RUN`` consecutive sentences is hashed and counted over the corpus.  The first
-occurrence of a run, by document id and place, stays; sentences covered by a later one are removed.
+Every shortest run of whole sentences with at least ``MIN_WORDS`` words is hashed and counted over the
+corpus.  The first occurrence of a run, by document id and place, stays; words covered by a later one
+are removed.  Long sentences are split at places that depend on their words alone, so of any repeated
+passage of three times ``MIN_WORDS`` words or more at most ``MIN_WORDS`` words stay at either edge.
 """
 
 from __future__ import annotations
@@ -13,93 +15,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import find_words, run_hashes, slices
+from .storage import stored
+from .words import Words, find_words, run_hashes, slices
 
-RUN = 3
 # Shorter runs ("Yes. No. Why?") repeat by chance and are left alone.
 MIN_WORDS = 12
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?;:,")] = True
 
 
-def _sentence_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text: where each sentence begins in its bytes (and where the last one ends), and the hash
-    of the run that begins with each sentence; 0 where a run is cut short or has too few words.
+def _split_places(hashes: np.ndarray, ends_sentence: np.ndarray) -> np.ndarray:
+    """Whether a part of a sentence ends at each word: every sentence end, and in each stretch of
+    ``MIN_WORDS`` words without one the word with the smallest hash."""
+    if len(hashes) < MIN_WORDS:
+        return ends_sentence
+    ranks = np.where(ends_sentence, np.uint64(0), hashes | np.uint64(1))
+    # Row k of each view is the array from its place k on.
+    smallest = np.lib.stride_tricks.sliding_window_view(ranks, len(ranks) - MIN_WORDS + 1).min(axis=0)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(smallest, MIN_WORDS - 1), len(ranks)).max(axis=0)
+    return ends_sentence | (around == ranks)
 
-    A sentence, or a clause of one, ends at a word that ends in ``.!?;:,`` and at a line break.
+
+def _shortest_runs(ends_part: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """First and last word (exclusive) of the runs of whole parts that have ``MIN_WORDS`` words and of
+    which no part can be spared at the end, or none at the beginning.
+
+    Together they cover every sequence of whole parts with ``MIN_WORDS`` words or more.
+    """
+    end = np.flatnonzero(ends_part) + 1
+    begin = np.append(0, end)[: len(end)]
+    text = np.searchsorted(bounds, begin, "right")
+    ahead = np.searchsorted(end, begin + MIN_WORDS)
+    back = np.searchsorted(begin, end - MIN_WORDS, "right") - 1
+    ahead_fits = (ahead < len(end)) & (text[np.minimum(ahead, len(end) - 1)] == text)
+    back_fits = (back >= 0) & (text[back] == text)
+    return np.concatenate([np.stack([begin[ahead_fits], end[ahead[ahead_fits]]], 1), np.stack([begin[back[back_fits]], end[back_fits]], 1)])
+
+
+def _sentence_runs(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' words, the sentence of each word, the runs as first and last word (exclusive) in the
+    order of their texts and places, their hashes, and the first run of each text.
+
+    A sentence, or a clause of one, ends at a word that ends in ``.!?;:,`` and at a line break.  Runs
+    are also taken without regard to line breaks, so a passage is found however its lines are wrapped.
     """
     words = find_words(texts)
     n = len(words.starts)
-    lines = np.cumsum(words.data == 10) if n else np.zeros(0, int)
-    last = np.zeros(n, bool)
-    if n:
-        last[:-1] = lines[words.starts[1:]] > lines[words.starts[:-1]]
-        last |= _ENDS_SENTENCE[words.data[words.ends - 1]]
-        last[words.bounds[1:][words.bounds[1:] > 0] - 1] = True
-    end = np.flatnonzero(last) + 1
-    begin = np.append(0, end)[: len(end)]
-    first_of_text = np.searchsorted(begin, words.bounds)
-    hashes = np.zeros(len(begin), np.uint64)
-    if len(begin) >= RUN:
-        stop = end[RUN - 1 :]
-        whole = np.repeat(words.bounds[1:], np.diff(first_of_text))[: len(stop)] >= stop
-        fits = whole & (stop - begin[: len(stop)] >= MIN_WORDS)
-        hashes[: len(stop)][fits] = run_hashes(words.hashes, begin[: len(stop)], stop)[fits]
-    at = words.starts[begin] if len(begin) else begin
-    for i in range(len(texts)):
-        a, b = first_of_text[i], first_of_text[i + 1]
-        yield np.append(at[a:b], words.text_starts[i + 1]) - words.text_starts[i], hashes[a:b].view(np.int64)
+    if not n:
+        return words, np.zeros(0, int), np.zeros((0, 2), int), np.zeros(0, np.int64), np.zeros(len(words.bounds), int)
+    marked = _ENDS_SENTENCE[words.data[words.ends - 1]]
+    marked[words.bounds[1:][words.bounds[1:] > 0] - 1] = True
+    lines = np.cumsum(words.data == 10)[words.starts]
+    last = marked | np.append(lines[1:] > lines[:-1], True)
+    runs = [_shortest_runs(_split_places(words.hashes, ends), words.bounds) for ends in (last, marked)]
+    pairs = np.unique(np.concatenate(runs) @ np.array([n + 1, 1]))
+    runs = np.stack(np.divmod(pairs, n + 1), 1)
+    hashes = run_hashes(words.hashes, runs[:, 0], runs[:, 1]).view(np.int64)
+    return words, np.cumsum(last) - last, runs, hashes, np.searchsorted(runs[:, 0], words.bounds)
 
 
 def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in slices(batch.column(1)):
-            found = [hashes for _, hashes in _sentence_runs(texts)]
-            counts = [len(h) for h in found]
-            place = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
-            flat = np.concatenate(found)
+            _, _, _, hashes, first = _sentence_runs(texts)
+            counts = np.diff(first)
+            place = np.arange(len(hashes)) - np.repeat(first[:-1], counts)
             ids = batch.column(0).slice(at, len(texts)).take(pa.array(np.repeat(np.arange(len(texts)), counts)))
-            used = pa.array(flat != 0)
-            yield pa.RecordBatch.from_arrays([ids.filter(used), pa.array(place).filter(used), pa.array(flat).filter(used)],
-                                             names=["doc_id", "place", "run"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(place.astype(np.int32)), pa.array(hashes)], names=["doc_id", "place", "run"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the sentences of repeated runs; the last two columns are their places and hashes."""
+    """Cut the words of repeated runs; the last two columns are the runs' places and hashes."""
     for batch in batches:
         for at, texts in slices(batch.column(batch.num_columns - 3)):
             part = batch.slice(at, len(texts))
             cleaned, removed = [], []
             marked = part.column(part.num_columns - 2).to_pylist(), part.column(part.num_columns - 1).to_pylist()
-            for text, (starts, hashes), places, runs in zip(texts.to_pylist(), _sentence_runs(texts), *marked):
-                covered = np.zeros(len(hashes), bool)
+            words, sentence, spans, hashes, first = _sentence_runs(texts)
+            for i, (text, places, runs) in enumerate(zip(texts.to_pylist(), *marked)):
+                a, b = words.bounds[i], words.bounds[i + 1]
+                covered = np.zeros(b - a, bool)
                 for place, run in zip(places or (), runs or ()):
-                    if place < len(hashes) and hashes[place] == run:
-                        covered[place : place + RUN] = True
+                    k = first[i] + place
+                    if k < first[i + 1] and hashes[k] == run:
+                        covered[spans[k, 0] - a : spans[k, 1] - a] = True
                 if covered.any():
                     raw = text.encode()
-                    kept = [raw[: starts[0]], *(raw[a:b] for a, b, gone in zip(starts[:-1], starts[1:], covered) if not gone)]
-                    text = b"".join(kept).decode()
+                    at_word = np.append(words.starts[a:b], words.text_starts[i + 1]) - words.text_starts[i]
+                    # Where cut stretches begin and end, in turn.
+                    edges = at_word[np.flatnonzero(np.diff(covered, prepend=False, append=False))]
+                    text = b"".join(raw[x:y] for x, y in zip([0, *edges[1::2]], [*edges[::2], len(raw)])).decode()
                 cleaned.append(text)
-                removed.append(int(covered.sum()))
+                removed.append(len(np.unique(sentence[a:b][covered])))
             yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(cleaned, pa.string()), pa.array(removed, pa.int64())],
                                              names=[*part.schema.names[:-3], "text", "removed_sentences"])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Cut repeated passages from ``text`` and add ``removed_sentences``.
+    """Cut repeated passages from ``text`` and add ``removed_sentences``, those cut in whole or in part.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns pass through, ``text`` moves behind
     them.  Null and empty texts stay as they are.  Rows that share a doc_id count as one document,
     so exact repeats of a row do not cut each other; rows without a doc_id are counted but not cut.
-    Only run hashes that occur twice travel further than the first count, which is summed before the
-    shuffle, so a passage that a third of all documents share is spread over all tasks.
+    First occurrences are found before the shuffle as far as a task sees them, and stored, so that the
+    join with them can spread a passage that a third of all documents share over several tasks.
     """
     runs = documents.select("doc_id", "text").mapInArrow(_all_runs, documents.select("doc_id").schema.add("place", "integer").add("run", "long"))
-    repeated = runs.groupBy("run").count().filter("count > 1").select("run")
-    found = runs.join(repeated, "run", "left_semi")
-    first = found.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("_first"))
-    later = (found.join(first, "run").filter(~F.struct("doc_id", "place").eqNullSafe(F.col("_first")))
+    first = stored(runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                   .filter("_n > 1").drop("_n"), "passages")
+    later = (runs.join(first, "run").filter(~F.struct("doc_id", "place").eqNullSafe(F.col("_first")))
              .groupBy("doc_id").agg(F.collect_list(F.struct("place", "run")).alias("_later")))
     rest = [c for c in documents.columns if c != "text"]
     marked = documents.join(later, "doc_id", "left").select(

@@ -119,6 +119,24 @@ def test_repeated_passages_stay_once(spark):
     assert "second one" not in got[2].text and "quite freely." in got[2].text and "Another text begins" in got[2].text
 
 
+def test_long_repeated_passages_are_cut_whatever_their_sentences(spark):
+    # Invented words: a passage without any punctuation, one of single-word sentences and one whose lines are wrapped anew.
+    rng = random.Random(8)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    plain, verse, wrapped = some(50), [f"{w}." for w in some(50)], some(50)
+    lines = lambda words, n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
+    passages = [(" ".join(plain), " ".join(plain)), (" ".join(verse), " ".join(verse)), (lines(wrapped, 7), lines(wrapped, 9))]
+    rows, own = [], {}
+    for i, (first, again) in enumerate(passages):
+        own[i + 10] = some(30)
+        rows += [(i, f"{' '.join(some(20))} {first} {' '.join(some(20))}"), (i + 10, f"{' '.join(own[i + 10][:15])} {again} {' '.join(own[i + 10][15:])}")]
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (first, _) in enumerate(passages):
+        assert got[i] == dict(rows)[i]
+        left = got[i + 10].split()
+        assert [w for w in left if w in own[i + 10]] == own[i + 10] and len(left) - 30 < 25
+
+
 def test_url_rules_match_a_scan_of_all_rules(spark):
     urls = [None, "", "no scheme", "http://COM/", "http://a.www.example.com/en/x?y#z", "http://www.example.com/en", "ftp://example.com/en/",
             "http://xexample.com/en/", "http://b.net/fr/", "http://net/de/", "http://example.org", "x://a://com/", "http://.com/"] * 2
