@@ -190,6 +190,14 @@ def test_replies_are_linked_through_quotes(spark):
         (1, 1, 0, None, "Shall we meet?\nOn Monday?"), (2, 1, 1, 1, "Yes, gladly."), (3, 1, 2, 2, "Good."), (4, 4, 0, None, ""), (5, 5, 0, None, "Hm.")]
 
 
+def test_replies_stay_in_their_conversation_when_messages_are_copied(spark):
+    # Invented mails: two conversations whose second message is the same "Yes.", each answered with it quoted.
+    rows = [(1, 1, "a", "Tea?"), (2, 1, "a", "Cake?"), (3, 2, "b", "Yes.\n> Tea?"), (4, 2, "b", "Yes.\n> Cake?"),
+            (5, 3, "a", "Here it is.\n> Yes.\n> > Tea?"), (6, 3, "a", "There it is.\n> Yes.\n> > Cake?"), (7, None, "c", "Cake?")]
+    links = quoted_replies.link_replies(spark.createDataFrame(rows, "message_id long, sent int, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in links} == {3: 1, 4: 2, 5: 3, 6: 4}
+
+
 def test_toxicity_chain_on_held_out_documents(spark):
     # Invented texts: documents with the word "grumble" are flawed, those that also say "curse" are toxic.
     rng = random.Random(2)
