@@ -71,13 +71,13 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         at = end
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Maximal runs of bytes other than blank and 0x09-0x0D, hashed with A-Z folded to a-z."""
+def find_words(texts: pa.Array, letters: np.ndarray = _IS_WORD) -> Words:
+    """Maximal runs of ``letters`` (a flag per byte value; all but blank and 0x09-0x0D), hashed with A-Z folded to a-z."""
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, none.astype(np.uint64), np.zeros(len(offsets), np.int64))
-    inside = _IS_WORD[data]
+    inside = letters[data]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
