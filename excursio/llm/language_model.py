@@ -34,7 +34,7 @@ PRIOR = 2000.0
 ENTRY_BITS, PROBES = 12, 8
 # Words or pairs in one shard; words of a chunk of texts that are counted, or scored, together.
 SHARD_KEYS = 2_000_000
-COUNTED_WORDS, SCORED_WORDS = 4_000_000, 2_000_000
+COUNTED_WORDS, SCORED_WORDS = 2_000_000, 1_000_000
 
 # Stands after every text and before the first one.
 _END = np.uint64(0x5851F42D4C957F2C)
@@ -44,6 +44,13 @@ _RESULT = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]]:
     """Rows, the hashes of all their words with an end after each text, and the number of both per text."""
     rows, hashes, counts, held = [], [], [], 0
+
+    def taken() -> tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]:
+        made = list(rows), np.concatenate(hashes), np.concatenate(counts)
+        for held_back in (rows, hashes, counts):
+            held_back.clear()  # nothing of a chunk is kept here while it is worked on
+        return made
+
     for batch in batches:
         for at, texts in slices(batch.column(batch.num_columns - 1)):
             words = find_words(texts)
@@ -52,10 +59,10 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list
             counts.append(np.diff(words.bounds) + 1)
             held += len(hashes[-1])
             if held >= size:
-                yield rows, np.concatenate(hashes), np.concatenate(counts)
-                rows, hashes, counts, held = [], [], [], 0
+                yield taken()
+                held = 0
     if rows:
-        yield rows, np.concatenate(hashes), np.concatenate(counts)
+        yield taken()
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
