@@ -10,8 +10,8 @@ from ..plans import metrics as M
 from ..plans import supply as supply_plan
 from ..sources import metric_time_spine
 from .bookings import booking_fact
+from ..session import cut_lineage
 from .common import open_sources, staged
-from .lifecycle import cut_lineage
 
 
 def booking_measures_by_continent_category(spark: SparkSession, root: str) -> DataFrame:

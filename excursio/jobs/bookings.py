@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import bookings as plan
 from ..plans import places, staging
-from ..sources import SOURCE_NAMES, save_table, with_descriptions
+from ..sources import MARKETPLACE_NAMES, save_table
 from ..sources.schemas import SOURCE_DESCRIPTIONS
 from .common import AS_OF, open_sources, staged
 
@@ -31,7 +31,7 @@ def load_sources(spark: SparkSession, root: str) -> DataFrame:
     """
     src = open_sources(spark, root)
     counts = []
-    for name in SOURCE_NAMES:
+    for name in MARKETPLACE_NAMES:
         table = save_table(staged(src, name), f"stg_{name}", comment=SOURCE_DESCRIPTIONS[name])
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint")
@@ -49,8 +49,7 @@ def stage_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def build_booking_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write ``fct_bookings`` with its descriptions and return it."""
-    return save_table(booking_fact(spark, root), "fct_bookings", comment=plan.FACT_DESCRIPTION,
-                      column_comments=plan.FACT_COLUMN_COMMENTS)
+    return save_table(booking_fact(spark, root), "fct_bookings", comment=plan.FACT_DESCRIPTION)
 
 
 def booking_milestones(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +100,4 @@ def classify_destination_names(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_destinations(spark: SparkSession, root: str) -> DataFrame:
     src = open_sources(spark, root)
-    out = with_descriptions(places.dim_destinations(staged(src, "destinations")),
-                            places.DESTINATION_COLUMN_COMMENTS)
-    return save_table(out, "dim_destinations", comment="Destination dimension, one row per catalog location.")
+    return save_table(places.dim_destinations(staged(src, "destinations")), "dim_destinations", comment="Destination dimension, one row per catalog location.")

@@ -8,26 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import lifecycle as L
+from ..session import cut_lineage
 from ..sources import save_table
 from .common import AS_OF, open_sources, staged
 
 YEAR_START, YEAR_END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder when one is configured.
-
-    Long lifecycle plans then restart from the checkpoint instead of the raw logs after an
-    executor loss.  Without a configured folder the plan is returned unchanged.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        from ..session import checkpoint_dir
-        checkpoint_dir(spark)
-        return df.checkpoint()
-    return df
-
-
 def _tour_state(spark: SparkSession, root: str) -> DataFrame:
     src = open_sources(spark, root)
     return L.tour_state_daily(staged(src, "tour_history"), AS_OF, YEAR_START, YEAR_END)
@@ -82,8 +69,7 @@ def tour_lifecycle_history_split_on_gap(spark: SparkSession, root: str) -> DataF
 
 def tour_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
     return save_table(tour_history(spark, root), "dim_tour_lifecycle_stage_history",
-                      comment="SCD2 history of tour lifecycle stages per tour and owner.",
-                      column_comments=L.TOUR_HISTORY_COMMENTS)
+                      comment="SCD2 history of tour lifecycle stages per tour and owner.")
 
 
 def tour_lifecycle_current(spark: SparkSession, root: str) -> DataFrame:
@@ -121,8 +107,7 @@ def supplier_history(spark: SparkSession, root: str, tours: DataFrame | None = N
 
 def supplier_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
     return save_table(supplier_history(spark, root), "dim_supplier_lifecycle_stage_history",
-                      comment="SCD2 history of supplier lifecycle stages with churn flags.",
-                      column_comments=L.SUPPLIER_HISTORY_COMMENTS)
+                      comment="SCD2 history of supplier lifecycle stages with churn flags.")
 
 
 def supplier_lifecycle_current(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,9 @@ from ..plans import lifecycle as L
 from ..plans import models as M
 from ..sources import save_table
 from .bookings import booking_fact
+from ..session import cut_lineage
 from .common import open_sources, staged
-from .lifecycle import YEAR_END, cut_lineage, online_daily
+from .lifecycle import YEAR_END, online_daily
 
 
 def predict_booking_cancellation(spark: SparkSession, root: str, cutoff: dt.date = M.CANCEL_CUTOFF) -> DataFrame:

@@ -9,12 +9,14 @@ from ..plans import bookings as booking_plan
 from ..plans import quality as plan
 from ..plans import staging
 from ..plans import supply as supply_plan
-from ..sources import SOURCE_NAMES
+from ..sources import MARKETPLACE_NAMES
+from ..session import cut_lineage
+from .bookings import agg_bookings_checkout_daily, booking_fact
 from .common import open_sources, staged
-from .lifecycle import cut_lineage
+from .warehouse import write_warehouse
 
 
-def _tables(spark: SparkSession, root: str, names=SOURCE_NAMES) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, root: str, names=MARKETPLACE_NAMES) -> dict[str, DataFrame]:
     src = open_sources(spark, root)
     return {n: staged(src, n) for n in names}
 
@@ -26,11 +28,6 @@ def _checked_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def _fact_and_daily(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    fact = booking_plan.bookings_enriched(tables["bookings"], tables["tours"], tables["destinations"])
-    return fact, booking_plan.agg_bookings_checkout_daily(fact)
-
-
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return plan.check_not_null(_checked_tables(spark, root))
 
@@ -48,13 +45,12 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_cancellation_rate_range(spark: SparkSession, root: str) -> DataFrame:
-    _, daily = _fact_and_daily(_checked_tables(spark, root))
-    return plan.check_cancellation_rate_range(daily)
+    return plan.check_cancellation_rate_range(agg_bookings_checkout_daily(spark, root))
 
 
 def check_agg_reconciles(spark: SparkSession, root: str) -> DataFrame:
-    fact, daily = _fact_and_daily(_checked_tables(spark, root))
-    return plan.check_agg_reconciles(daily, fact)
+    """Compare the daily table as it was written with the bookings themselves."""
+    return plan.check_agg_reconciles(agg_bookings_checkout_daily(spark, root), booking_fact(spark, root, lookups=()))
 
 
 def check_milestone_ordering(spark: SparkSession, root: str) -> DataFrame:
@@ -67,25 +63,30 @@ def check_scd2_overlap(spark: SparkSession, root: str) -> DataFrame:
     return plan.check_scd2_overlap(supply_plan.dim_suppliers_history(staged(src, "supplier_history")))
 
 
-def data_test_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    tables = _checked_tables(spark, root)
-    fact, daily = _fact_and_daily(tables)
-    return {
+def test_tables(spark: SparkSession) -> DataFrame:
+    """Run every declared check on the warehouse's tables as they are stored now."""
+    tables = {name: spark.table(f"stg_{name}") for name in MARKETPLACE_NAMES}
+    tables["suppliers"] = spark.table("stg_suppliers_one_per_supplier")
+    daily, fact = spark.table("agg_bookings_checkout_daily"), spark.table("fct_bookings")
+    return plan.run_data_tests({
         "check_not_null": plan.check_not_null(tables),
         "check_unique_keys": plan.check_unique_keys(tables),
         "check_accepted_values": plan.check_accepted_values(tables),
         "check_relationships": plan.check_relationships(tables),
         "check_cancellation_rate_range": plan.check_cancellation_rate_range(daily),
         "check_agg_reconciles": plan.check_agg_reconciles(daily, fact),
-        "check_milestone_ordering": plan.check_milestone_ordering(
-            booking_plan.booking_milestones(tables["booking_status_history"])),
-        "check_scd2_overlap": plan.check_scd2_overlap(supply_plan.dim_suppliers_history(tables["supplier_history"])),
-    }
+        "check_milestone_ordering": plan.check_milestone_ordering(spark.table("int_bookings_with_milestones")),
+        "check_scd2_overlap": plan.check_scd2_overlap(spark.table("dim_suppliers_history")),
+    })
 
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Report of every declared check; pair with ``plans.quality.assert_suite_passes`` to fail a build."""
-    return plan.run_data_tests(data_test_results(spark, root))
+    """Build the warehouse, then report every declared check on the written tables.
+
+    ``python -m excursio test`` does the same and ends with an error when an error-level check fails.
+    """
+    write_warehouse(spark, root)
+    return test_tables(spark)
 
 
 def audit_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,13 @@ def dim_care_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     src = open_sources(spark, root)
-    out = plan.dim_customers(staged(src, "bookings"), as_of)
-    return save_table(out, "dim_customers", comment="Customers seen in bookings, with days since signup.")
+    out = plan.dim_customers(staged(src, "customers"), as_of)
+    return save_table(out, "dim_customers", comment="Customer accounts with the days since their signup.")
+
+
+def signup_source_performance(spark: SparkSession, root: str) -> DataFrame:
+    src = open_sources(spark, root)
+    return plan.signup_source_performance(staged(src, "customers"), staged(src, "bookings"))
 
 
 def close_supplier_versions(spark: SparkSession, root: str) -> DataFrame:

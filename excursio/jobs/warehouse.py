@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import analytics, bookings as booking_plan, incremental as inc, lifecycle as L, metrics
-from ..plans import places, quality, staging, supply
-from ..sources import SOURCE_NAMES, save_table
+from ..operators import quality as Q
+from ..plans import places, staging, supply
+from ..sources import SOURCE_NAMES, UndescribedColumns, metric_time_spine, save_table, save_view
 from ..sources.schemas import SOURCE_DESCRIPTIONS
 from .bookings import booking_fact
 from .common import AS_OF, open_sources, staged
@@ -70,22 +72,46 @@ def incremental_booking_fact_by_day(spark: SparkSession, root: str, days: Sequen
     return spark.table(table)
 
 
-def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
-                    booking_buckets: int | None = None) -> DataFrame:
+# The tables that readers outside the warehouse rely on: the name each is published under, the table and its key.
+PUBLISHED: dict[str, tuple[str, tuple[str, ...]]] = {
+    "build_booking_fact": ("fct_bookings", ("booking_id",)),
+    "bookings_accumulating_snapshot": ("fct_bookings_accumulating_snapshot", ("booking_id",)),
+    "bookings_confirmed_snapshot": ("fct_bookings_snapshot", ("booking_id",)),
+    "review_facts": ("fct_reviews", ("review_id",)),
+    "dim_care_tickets": ("dim_care_tickets", ("ticket_id",)),
+    "dim_customers": ("dim_customers", ("customer_id",)),
+    "dim_destinations": ("dim_destinations", ("destination_id",)),
+    "dim_tours": ("dim_tours", ("tour_id",)),
+    "tours_with_supplier_context": ("tours_with_supplier_context", ("tour_id",)),
+    "tour_lifecycle_current": ("dim_tour_lifecycle_stage", ("tour_id",)),
+    "supplier_lifecycle_current": ("dim_supplier_lifecycle_stage", ("supplier_id",)),
+    "dim_suppliers_history": ("dim_suppliers_history", ("supplier_id", "version_number")),
+    "tour_lifecycle_history": ("dim_tour_lifecycle_stage_history", ("tour_id", "supplier_id", "valid_from")),
+    "supplier_lifecycle_history": ("dim_supplier_lifecycle_stage_history", ("supplier_id", "valid_from")),
+    "agg_bookings_checkout_daily": ("agg_bookings_checkout_daily", ("checkout_date",)),
+    "agg_bookings_destination_daily": ("agg_bookings_destination_daily", ("checkout_date", "destination_id")),
+    "agg_bookings_supplier_monthly": ("agg_bookings_supplier_monthly", ("checkout_month", "supplier_id")),
+    "agg_bookings_tour_category_monthly": ("agg_bookings_tour_category_monthly", ("checkout_month", "tour_category")),
+    "metric_time_spine": ("metric_time_spine", ("date_day",)),
+}
+
+
+def write_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                    booking_buckets: int | None = None) -> dict[str, dict[str, int]]:
     """Build every staging, intermediate, fact, dimension, aggregate and lifecycle table in order.
 
     Each table is written before the tables that read it are built, and later steps read the
     written tables, so each step's lineage starts at its inputs.  Booking-keyed tables are
     bucketed by ``booking_id`` into ``booking_buckets`` buckets (default: the session's shuffle
-    partitions).  Returns rows per table.
+    partitions).  Returns for each table its ``rows`` and the NULLs of each column, counted while it was
+    written.  A column without a description stops the build.
     """
     src = open_sources(spark, root)
-    built: list[tuple[str, int]] = []
+    counts: dict[str, Observation] = {}
 
     def publish(df: DataFrame, name: str, comment: str, **kw) -> DataFrame:
-        out = save_table(df, name, comment=comment, **kw)
-        built.append((name, out.count()))
-        return out
+        counts[name] = Observation(name)
+        return save_table(df, name, comment=comment, counts=counts[name], **kw)
 
     # Booking-keyed tables share one bucketing, so milestones, cancellations and the accumulating
     # snapshot group and join on booking_id without shuffling either side.
@@ -95,9 +121,10 @@ def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
            for n in SOURCE_NAMES}
     publish(staging.stage_suppliers(stg["suppliers"]), "stg_suppliers_one_per_supplier",
             "One row per supplier, lowest destination id.")
+    publish(metric_time_spine(spark), "metric_time_spine", "Days of the metric calendar.")
     publish(places.dim_destinations(stg["destinations"]), "dim_destinations", "Destination dimension.")
     fact = publish(booking_plan.bookings_enriched(stg["bookings"], stg["tours"], stg["destinations"]), "fct_bookings",
-                   booking_plan.FACT_DESCRIPTION, column_comments=booking_plan.FACT_COLUMN_COMMENTS)
+                   booking_plan.FACT_DESCRIPTION)
     milestones = publish(booking_plan.booking_milestones(stg["booking_status_history"]), "int_bookings_with_milestones",
                          "First time of each booking milestone.", **by_booking)
     publish(booking_plan.bookings_with_cancellation(stg["bookings"], stg["booking_status_history"]),
@@ -116,32 +143,66 @@ def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
             "Monthly booking measures per tour category.")
     publish(metrics.daily_measures_rollup(daily), "agg_bookings_checkout_monthly", "Daily measures re-summed by month.")
     publish(supply.dim_tours(stg["tours"], stg["suppliers"], stg["destinations"]), "dim_tours", "Tour dimension.")
+    save_view(spark, "tours_with_supplier_context", "dim_tours", "Each tour with its supplier and destination.")
+    counts["tours_with_supplier_context"] = counts["dim_tours"]
     publish(supply.review_facts(stg["reviews"], stg["tours"]), "fct_reviews", "Review fact.")
     publish(supply.dim_care_tickets(stg["care_tickets"]), "dim_care_tickets", "Care ticket dimension.")
-    publish(supply.dim_customers(stg["bookings"], as_of), "dim_customers", "Customers seen in bookings.")
+    publish(supply.dim_customers(stg["customers"], as_of), "dim_customers", "Customer accounts with the days since signup.")
     publish(supply.dim_suppliers_history(stg["supplier_history"]), "dim_suppliers_history", "Supplier versions.")
     online = publish(L.tour_online_daily(L.tour_state_daily(stg["tour_history"], as_of),
                                          L.tour_bookable_daily(stg["option_bookable_history"], as_of)),
                      "int_tour_online_daily", "Daily online state of tours.")
     tours_hist = publish(L.tour_lifecycle_history(online, L.tour_activation_dates(stg["reviews"])),
-                         "dim_tour_lifecycle_stage_history", "Tour lifecycle runs.",
-                         column_comments=L.TOUR_HISTORY_COMMENTS)
+                         "dim_tour_lifecycle_stage_history", "Tour lifecycle runs.")
     publish(L.tour_lifecycle_current(tours_hist), "dim_tour_lifecycle_stage", "Current tour stage.")
     supplier_daily = publish(
         L.supplier_stage_daily(L.supplier_universe(stg["supplier_accounts"]),
                                L.supplier_deactivation_windows(stg["supplier_status_history"], as_of), tours_hist),
         "int_supplier_stage_daily", "Daily supplier stage.")
     sup_hist = publish(L.supplier_lifecycle_history(supplier_daily), "dim_supplier_lifecycle_stage_history",
-                       "Supplier lifecycle runs.", column_comments=L.SUPPLIER_HISTORY_COMMENTS)
+                       "Supplier lifecycle runs.")
     publish(L.supplier_lifecycle_current(sup_hist), "dim_supplier_lifecycle_stage", "Current supplier stage.")
     publish(analytics.top_destinations_monthly(fact), "rpt_top_destinations_monthly", "Top destinations per month.")
-    return spark.createDataFrame(built, "table_name string, rows_written bigint")
+    return {name: found.get for name, found in counts.items()}
+
+
+def build_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                    booking_buckets: int | None = None) -> DataFrame:
+    """Write all tables of the warehouse (see ``write_warehouse``) and return the rows of each."""
+    built = write_warehouse(spark, root, as_of, booking_buckets)
+    return spark.createDataFrame([(name, found["rows"]) for name, found in built.items()],
+                                 "table_name string, rows_written bigint")
+
 
+def key_reports(spark: SparkSession) -> DataFrame:
+    """Test the declared key of every published table as it is stored now."""
+    reports = [Q.key_report(spark.table(table), name, key) for name, (table, key) in PUBLISHED.items()]
+    return functools.reduce(DataFrame.unionByName, reports)
 
-def run_data_tests_after_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then run the data-test suite and fail on any error-severity check."""
-    from .quality import run_data_tests
-    build_warehouse(spark, root)
-    report = run_data_tests(spark, root)
-    quality.assert_suite_passes(report)
-    return report
+
+def test_built_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, then test the keys of the written tables; one row per published table.
+
+    Rows are returned whatever their outcome.  ``python -m excursio test`` shows them and ends with an error
+    when a key does not hold.
+    """
+    write_warehouse(spark, root)
+    return key_reports(spark)
+
+
+def publish_data_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse and list every column of its published tables.
+
+    Names, types and descriptions are read back from the written tables; the missing values were counted
+    while the rows were written, so no table is read again.
+    """
+    built = write_warehouse(spark, root)
+    rows = []
+    for name, (table, _) in PUBLISHED.items():
+        for position, field in enumerate(spark.table(table).schema, start=1):
+            text = field.metadata.get("comment", "").strip()
+            if not text:
+                raise UndescribedColumns(f"{table}: no description for {field.name}")
+            rows.append((name, field.name, position, field.dataType.simpleString(), text, built[table][field.name]))
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
+                                       "description string, null_rows bigint")

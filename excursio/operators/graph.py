@@ -7,14 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
-def link_components(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+def link_components(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """Label the nodes of ``links`` (columns ``src`` and ``dst``) with the smallest node they reach.
 
     Returns ``node`` and ``component_id``.  Links to null are ignored; a node linked only with itself
     is its own component.  Each round hangs every node's larger neighbours below its smallest one and
     then its smaller neighbours too, until each component is a star around its smallest node.
-    ``cut_lineage`` stores each round's links, so a later failure does not repeat earlier rounds.
+    ``cut_lineage`` stores each round's links: the next round uses them several times, and a later failure
+    does not repeat earlier rounds.
     """
     pairs = links.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"),
                          (F.col("src").isNotNull() & F.col("dst").isNotNull()).alias("_both")).filter("_both").drop("_both")
@@ -37,7 +39,7 @@ def link_components(links: DataFrame, cut_lineage: Callable[[DataFrame], DataFra
 
 
 def connected_components(memberships: DataFrame, group: str, member: str,
-                         cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+                         cut_lineage: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """Label every member with the smallest member id of its component.
 
     Two members are linked when they share a group: each member is linked with its group's smallest.

@@ -21,12 +21,38 @@ def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFra
         F.lit(table).alias("table_name"), "column_name", F.col("null_rows").cast("long"))
 
 
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Non-NULL values that occur more than once, with their row counts."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def check_unique(df: DataFrame, table: str, key: str | Sequence[str]) -> DataFrame:
+    """Values of ``key``, one column or several, that more than one row holds, with their row counts.
+
+    Rows in which a column of the key is NULL are left out.  Several columns are named and shown joined by ", "."""
+    columns = _columns(key)
+    return (df.dropna(subset=columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(column).cast("string").alias("key_value"), "occurrences"))
+            .select(F.lit(table).alias("table_name"), F.lit(", ".join(columns)).alias("column_name"),
+                    F.concat_ws(", ", *[F.col(c).cast("string") for c in columns]).alias("key_value"), "occurrences"))
+
+
+def key_report(df: DataFrame, table: str, key: str | Sequence[str]) -> DataFrame:
+    """One row on whether ``key`` identifies the rows of a table.
+
+    ``null_key_rows`` have a NULL in the key; ``repeated_keys`` are the values without one that several rows
+    hold; the outcome is 'pass' when there are neither.  Rows are counted per value before anything else.
+    """
+    columns = _columns(key)
+    incomplete = F.lit(False)
+    for column in columns:
+        incomplete = incomplete | F.col(column).isNull()
+    values = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows")).select("_rows", incomplete.alias("_incomplete"))
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    counts = values.agg(total("_rows").alias("total_rows"), total(F.when(F.col("_incomplete"), F.col("_rows"))).alias("null_key_rows"),
+                        F.count_if(~F.col("_incomplete") & (F.col("_rows") > 1)).alias("repeated_keys"))
+    passed = (F.col("null_key_rows") == 0) & (F.col("repeated_keys") == 0)
+    return counts.select(F.lit(table).alias("table_name"), F.lit(", ".join(columns)).alias("key_columns"), "total_rows",
+                         "null_key_rows", "repeated_keys", F.when(passed, "pass").otherwise("fail").alias("outcome"))
 
 
 def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequence[str]) -> DataFrame:

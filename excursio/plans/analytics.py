@@ -163,7 +163,7 @@ def approx_booking_value_quantiles(bookings: DataFrame, tours: DataFrame, accura
 
 
 def supplier_ownership_components(tour_log: DataFrame,
-                                  cut_lineage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+                                  cut_lineage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Suppliers linked by tours that moved between them, grouped into connected components."""
     owners = tour_log.select("tour_id", F.col("user_id").alias("supplier_id")).filter(F.col("supplier_id").isNotNull())
     labels = connected_components(owners, "tour_id", "supplier_id", cut_lineage)

@@ -26,17 +26,6 @@ FACT_COLUMNS = BOOKING_COLUMNS + [
 
 FACT_DESCRIPTION = "Booking fact: one row per booking with tour and destination attributes and the commission split."
 
-FACT_COLUMN_COMMENTS = {
-    "booking_id": "Booking key.",
-    "is_cancelled": "True when the booking status is one of the cancelled statuses, exactly.",
-    "commission_in_cents": "Price times commission rate, truncated toward zero.",
-    "supplier_payout_in_cents": "Price times one minus commission rate, truncated toward zero.",
-    "tour_list_price_in_cents": "The booked tour's list price.",
-    "destination_name": "Name of the booking's own destination.",
-    "checkout_date": "UTC date of checkout.",
-    "travel_date": "UTC date of travel.",
-}
-
 
 def bookings_enriched(bookings: DataFrame, tours: DataFrame | None = None,
                       destinations: DataFrame | None = None) -> DataFrame:

@@ -230,24 +230,6 @@ def supplier_lifecycle_current(history: DataFrame) -> DataFrame:
         "previous_stage", "is_ever_activated", "is_self_deactivated", "is_tours_vanished")
 
 
-TOUR_HISTORY_COMMENTS = {
-    "lifecycle_stage": "One of 01. Created, 02. Pre-Activated, 03. Activated, 04. Dormant, 05. Churned.",
-    "valid_from": "First day of the run (inclusive).",
-    "valid_to": "Last day of the run (inclusive).",
-    "is_current": "True for the runs ending on the tour's last day.",
-    "stage_run_id": "Run number per tour and owner, from 1.",
-}
-
-SUPPLIER_HISTORY_COMMENTS = {
-    "lifecycle_stage": "Best tour stage of the supplier, overridden by self-deactivation and vanished tours.",
-    "valid_from": "First day of the run (inclusive).",
-    "valid_to": "Last day of the run (inclusive).",
-    "is_self_deactivated": "True when the run lies in a self-deactivation window.",
-    "is_tours_vanished": "True when the supplier fell back to no live tours after having some.",
-    "stage_run_id": "Run number per supplier, from 1.",
-}
-
-
 # DuckDB statements in the plain calendar-join form, over the raw tables.
 
 CALENDAR_2024_SQL = "SELECT CAST(range AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY)"

@@ -30,16 +30,6 @@ def dim_destinations(destinations: DataFrame) -> DataFrame:
     )
 
 
-DESTINATION_COLUMN_COMMENTS = {
-    "destination_id": "Location key.",
-    "destination_name": "Location name as stored in the catalog.",
-    "destination_city": "Text of the name before its first ', '.",
-    "destination_country": "Text of the name after its first ', ', or 'Unknown'.",
-    "destination_continent": "World region from the country suffix, or 'Other'.",
-    "is_active": "True when the location status is exactly 'active'.",
-}
-
-
 def _continent_case(name: str) -> str:
     arms = []
     for region, countries in CONTINENT_COUNTRIES.items():

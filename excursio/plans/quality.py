@@ -82,18 +82,21 @@ def run_data_tests(checks: Mapping[str, DataFrame]) -> DataFrame:
                           for name, df in checks.items()})
 
 
-def assert_suite_passes(report: DataFrame) -> None:
-    """Raise when any error-severity check failed; warnings do not fail the build."""
-    failed = [r.check_name for r in report.filter(F.col("outcome") == "fail").select("check_name").collect()]
-    if failed:
-        raise AssertionError(f"data tests failed: {', '.join(sorted(failed))}")
-
-
 # --- Compliance scorecard -------------------------------------------------------------------
 
 PASS, DEVIATES, NA, SUPPRESSED = "PASS", "DEVIATES", "NA", "SUPPRESSED"
 RULES = ("primary_key", "foreign_keys", "accepted_values", "not_null")
 
+# Deviations that are known and meant to be, with the reason.
+SUPPRESSIONS = (
+    ("suppliers", "primary_key", "one row per supplier and destination it serves"),
+    ("supplier_history", "primary_key", "a log with a row per change"),
+    ("booking_status_history", "primary_key", "a log with a row per status event"),
+    ("supplier_status_history", "primary_key", "a log with a row per change"),
+    ("tour_history", "primary_key", "a log with a row per change"),
+    ("option_bookable_history", "primary_key", "a log with a row per change"),
+)
+
 
 def rule_results(keys: DataFrame, foreign_keys: DataFrame, enum_violations: DataFrame,
                  not_null: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -128,13 +131,13 @@ def rule_results(keys: DataFrame, foreign_keys: DataFrame, enum_violations: Data
 def quality_scorecard(results: DataFrame, suppressions: DataFrame | None = None) -> DataFrame:
     """Table x rule matrix of PASS, DEVIATES, NA and SUPPRESSED with justifications and compliance rates.
 
-    ``suppressions`` holds ``(table_name, rule, justification)``; a suppressed cell is neither
-    passing nor deviating.  The rate is pass / (pass + deviates), 0 when both are 0, per table
+    ``suppressions`` holds ``(table_name, rule, justification)``, by default the declared ones; a
+    suppressed cell is neither passing nor deviating.  The rate is pass / (pass + deviates), 0 when both are 0, per table
     and on a final ``ALL`` row.
     """
     spark = results.sparkSession
     if suppressions is None:
-        suppressions = spark.createDataFrame([], "table_name string, rule string, justification string")
+        suppressions = spark.createDataFrame(SUPPRESSIONS, "table_name string, rule string, justification string")
     cells = (results.join(suppressions, ["table_name", "rule"], "left")
              .withColumn("status", F.when(F.col("justification").isNotNull(), SUPPRESSED).otherwise(F.col("status"))))
     rules = sorted(RULES)

@@ -58,23 +58,28 @@ def dim_care_tickets(tickets: DataFrame, resolved_statuses: tuple[str, ...] = ("
     )
 
 
-def dim_customers(bookings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Customer dimension derived from bookings, the only table that names customers.
+def dim_customers(customers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Customer dimension: every account with the days from its signup to the day of ``as_of``."""
+    return customers.withColumn("days_since_signup",
+                                F.datediff(F.to_date(F.lit(as_of).cast("timestamp")), F.to_date("created_at")))
 
-    A customer's signup is taken as the creation time of their first booking; the row also
-    carries first and last checkout, booking counts and ``days_since_signup`` at ``as_of``.
+
+def signup_source_performance(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Accounts, share that ever booked, bookings and net value per UTC signup month and signup source.
+
+    Bookings are summed per customer first, so a customer with very many of them is one row in the join.
+    Sources are compared exactly; missing months and sources form their own groups.  Bookings of customers
+    without an account are left out, those from before the signup are not.
     """
-    created = F.coalesce(F.col("created_at"), F.col("checkout_at"))
-    out = (bookings.filter(F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
-           .agg(F.min(created).alias("created_at"),
-                F.min("checkout_at").alias("first_checkout_at"),
-                F.max("checkout_at").alias("last_checkout_at"),
-                F.count("booking_id").alias("bookings"),
-                F.count(F.when(~F.col("is_cancelled"), 1)).alias("confirmed_bookings"),
-                F.countDistinct("destination_id").alias("destinations_booked")))
-    return out.withColumn("days_since_signup",
-                          F.datediff(F.to_date(F.lit(as_of).cast("timestamp")), F.to_date("created_at")))
+    net = F.when(~F.col("is_cancelled"), F.col("total_price_in_cents"))
+    booked = (bookings.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("_bookings"), F.sum(net).alias("_net")))
+    return (customers.join(booked, "customer_id", "left")
+            .groupBy(F.trunc(F.to_date("created_at"), "month").alias("signup_month"), "signup_source")
+            .agg(F.count(F.lit(1)).alias("customers"), F.count("_bookings").alias("booking_customers"),
+                 F.coalesce(F.sum("_bookings"), F.lit(0)).alias("bookings"),
+                 F.coalesce(F.sum("_net"), F.lit(0)).alias("net_bookings_in_cents"))
+            .withColumn("booking_share", F.col("booking_customers") / F.col("customers")))
 
 
 def close_supplier_versions(history: DataFrame) -> DataFrame:
@@ -169,6 +174,18 @@ SELECT r.review_id, r.activity_id AS tour_id, r.status AS review_status, r.statu
 FROM reviews r LEFT JOIN tours t ON r.activity_id = t.tour_id
 """
 
+SIGNUP_SOURCE_PERFORMANCE_SQL = """
+WITH booked AS (
+  SELECT customer_id, count(*) AS bookings,
+         sum(CASE WHEN booking_status NOT IN ('canceled', 'deleted', 'deleted_by_customer', 'deleted_by_daemon')
+             THEN total_price_in_cents END) AS net
+  FROM bookings WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', c.created_at) AS DATE)) AS DATE) AS signup_month, c.signup_source,
+       count(*) AS customers, count(b.bookings) AS booking_customers, CAST(coalesce(sum(b.bookings), 0) AS BIGINT) AS bookings,
+       CAST(coalesce(sum(b.net), 0) AS BIGINT) AS net_bookings_in_cents, count(b.bookings) / count(*) AS booking_share
+FROM customers c LEFT JOIN booked b ON c.customer_id = b.customer_id GROUP BY 1, 2
+"""
+
 DIM_CARE_TICKETS_SQL = """
 SELECT *, CAST(floor(epoch(first_response_at)) AS BIGINT) - CAST(floor(epoch(created_at)) AS BIGINT)
               AS first_response_seconds,

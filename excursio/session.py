@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # All calendar days in the warehouse are UTC days.
 UTC = "UTC"
@@ -33,10 +33,20 @@ def build_session(master: str = "local[*]", app: str = "excursio", shuffle_parti
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs that cut lineage need it."""
+    """The shared folder that ``spark.checkpoint.dir`` names; where it is unset, one beside the tables."""
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and go on from there.
+
+    Later steps start from the stored rows, so a lost executor does not repeat what came before, and a plan
+    that uses a result several times computes it once.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -10,13 +10,23 @@ from pyspark.sql import types as T
 from .schemas import schema_of
 
 
+class MissingColumns(ValueError):
+    """A raw table lacks columns that its declared schema names."""
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table stored as Parquet under ``root`` with its declared schema.
 
-    A file whose column types differ from the declaration makes the scan fail instead of
-    silently producing NULLs.
+    The file's own schema is compared with the declared one first: a column that the file lacks, perhaps
+    because it was renamed, raises ``MissingColumns`` instead of being read as NULLs.  A type that does
+    not fit makes the scan fail.  Columns that are not declared are left out.
     """
-    return spark.read.schema(schema_of(name)).parquet(os.path.join(root, f"{name}.parquet"))
+    path, declared = os.path.join(root, f"{name}.parquet"), schema_of(name)
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in declared.names if c.lower() not in stored]
+    if missing:
+        raise MissingColumns(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

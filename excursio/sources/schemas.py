@@ -51,10 +51,17 @@ RAW_SCHEMAS: dict[str, str] = {
         "tour_id bigint, tour_option_id bigint, binlog_timestamp timestamp, bookable_status boolean, "
         "supplier_status string, tour_status string, tour_option_status string"
     ),
+    "customers": (
+        "customer_id bigint, customer_email string, customer_country string, signup_source string, "
+        "is_verified boolean, created_at timestamp, updated_at timestamp"
+    ),
 }
 
 SOURCE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# The tables of the marketplace itself, without the customer accounts.
+MARKETPLACE_NAMES: tuple[str, ...] = tuple(n for n in RAW_SCHEMAS if n != "customers")
+
 # One-line descriptions stored with each staged table.
 SOURCE_DESCRIPTIONS: dict[str, str] = {
     "destinations": "Location catalog, one row per location.",
@@ -69,6 +76,7 @@ SOURCE_DESCRIPTIONS: dict[str, str] = {
     "supplier_status_history": "Supplier account status log, one row per change.",
     "tour_history": "Tour online and owner log, one row per change.",
     "option_bookable_history": "Tour option bookability log, one row per captured change.",
+    "customers": "Customer accounts in their current state, one row per account.",
 }
 
 

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from .dictionary import descriptions
+
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def with_descriptions(df: DataFrame, column_comments: Mapping[str, str]) -> DataFrame:
-    """Attach a ``comment`` to the metadata of each named column; the catalog stores it with the table."""
+    """Attach a ``comment`` to the metadata of each named column and to no other; the catalog stores it with the table."""
+    for field in df.schema:
+        if "comment" in field.metadata and field.name not in column_comments:
+            df = df.withMetadata(field.name, {k: v for k, v in field.metadata.items() if k != "comment"})
     for name, comment in column_comments.items():
         if name in df.columns:
             df = df.withMetadata(name, {**df.schema[name].metadata, "comment": comment})
@@ -29,21 +34,29 @@ def table_folder(spark: SparkSession, name: str) -> str:
 
 
 def save_table(df: DataFrame, name: str, comment: str | None = None,
-               column_comments: Mapping[str, str] | None = None,
                partition_by: Sequence[str] | None = None,
-               bucket_by: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
+               bucket_by: Sequence[str] | None = None, buckets: int | None = None,
+               counts: Observation | None = None) -> DataFrame:
     """Replace table ``name`` in full with ``df`` and store table and column descriptions.
 
+    Column descriptions come from the data dictionary.  A table with a ``comment`` is published: all its
+    columns must be described there, or ``UndescribedColumns`` is raised before anything is written.
+    ``counts`` receives the number of ``rows`` and, under each column's name, of its NULLs, counted while
+    the rows are written.
     ``bucket_by`` hashes rows into ``buckets`` sorted buckets (default: the session's shuffle
     partitions).  Tables bucketed alike on a join or grouping key are joined and grouped on it
     without a shuffle.  Rows are first hash-partitioned the same way, so each bucket is one file.
     Returns the table as written, read back from the catalog.
     """
     spark = df.sparkSession
-    out = with_descriptions(df, column_comments or {})
+    out = with_descriptions(df, descriptions(name, df.columns, complete=comment is not None))
     if bucket_by:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartition(buckets, *bucket_by)
+    if counts:
+        # The last step before the write belongs to its final stage, whose repeated tasks are not counted twice.
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns]
+        out = out.observe(counts, F.count(F.lit(1)).alias("rows"), *nulls)
     writer = out.write.mode("overwrite").format("parquet").option("path", table_folder(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,10 +68,16 @@ def save_table(df: DataFrame, name: str, comment: str | None = None,
     return spark.table(name)
 
 
-def save_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a lazy view; readers see the current state of its inputs."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def save_view(spark: SparkSession, name: str, source: str, comment: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Publish ``columns`` (default: all) of table ``source`` as a view that every session of the catalog can read.
+
+    A view stores no rows; readers see the table's current ones.  Its columns are described like a table's.
+    """
+    columns = columns or spark.table(source).columns
+    described = ", ".join(f"`{c}` COMMENT {_sql_text(text)}" for c, text in descriptions(name, columns, complete=True).items())
+    chosen = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {_sql_text(comment)} AS SELECT {chosen} FROM {source}")
+    return spark.table(name)
 
 
 def table_comment(spark: SparkSession, name: str) -> str | None:

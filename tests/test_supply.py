@@ -75,7 +75,8 @@ def test_current_from_versions_keeps_deletes(spark):
     assert row.is_deleted and row.operation == "delete"
 
 
-def test_dim_customers_runs(spark, sf0001):
-    df = jobs.dim_customers(spark, sf0001)
-    assert df.filter("days_since_signup IS NULL").count() == 0
-    assert df.count() == df.select("customer_id").distinct().count()
+def test_dim_customers_has_every_account(spark, sf0001):
+    accounts = spark.read.parquet(f"{sf0001}/customers.parquet")
+    found = jobs.dim_customers(spark, sf0001)
+    assert found.drop("days_since_signup").exceptAll(accounts).isEmpty() and found.count() == accounts.count()
+    assert found.filter("days_since_signup != datediff(date'2025-01-01', to_date(created_at))").isEmpty()
