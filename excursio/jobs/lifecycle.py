@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import lifecycle as L
-from ..session import cut_lineage
 from ..sources import save_table
 from .common import AS_OF, open_sources, staged
 
@@ -51,9 +50,10 @@ def tour_activation_dates(spark: SparkSession, root: str) -> DataFrame:
     return L.tour_activation_dates(staged(src, "reviews"))
 
 
-def tour_history(spark: SparkSession, root: str) -> DataFrame:
+def tour_history(spark: SparkSession, root: str, split_on_gap: bool = False) -> DataFrame:
     src = open_sources(spark, root)
-    return L.tour_lifecycle_history(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews")))
+    return L.tour_lifecycle_history(staged(src, "tour_history"), L.bookable_periods(staged(src, "option_bookable_history"), AS_OF),
+                                    L.tour_activation_dates(staged(src, "reviews")), AS_OF, split_on_gap, YEAR_START, YEAR_END)
 
 
 def tour_lifecycle_history_split_on_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +62,7 @@ def tour_lifecycle_history_split_on_gap(spark: SparkSession, root: str) -> DataF
     An ownership round trip (owner A, then B, then A again) gives A two runs instead of one run
     spanning B's days, so the runs of every owner tile exactly the days it held the tour.
     """
-    src = open_sources(spark, root)
-    return L.tour_lifecycle_history(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews")),
-                                    split_on_gap=True)
+    return tour_history(spark, root, split_on_gap=True)
 
 
 def tour_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,22 +85,20 @@ def supplier_deactivation_windows(spark: SparkSession, root: str) -> DataFrame:
     return L.supplier_deactivation_windows(staged(src, "supplier_status_history"), AS_OF)
 
 
-def supplier_daily(spark: SparkSession, root: str, tours: DataFrame | None = None) -> DataFrame:
-    """Daily supplier stages; ``tours`` is a tour stage history already built in this run, if any."""
+def supplier_stages(spark: SparkSession, root: str, tours: DataFrame | None = None) -> DataFrame:
+    """Supplier stages by stretches of days; ``tours`` is a tour stage history already built in this run, if any."""
     src = open_sources(spark, root)
-    if tours is None:
-        tours = cut_lineage(tour_history(spark, root))
-    return L.supplier_stage_daily(L.supplier_universe(staged(src, "supplier_accounts")),
-                                  L.supplier_deactivation_windows(staged(src, "supplier_status_history"), AS_OF),
-                                  tours, YEAR_START, YEAR_END)
+    return L.supplier_stages(L.supplier_universe(staged(src, "supplier_accounts")),
+                             L.supplier_deactivation_windows(staged(src, "supplier_status_history"), AS_OF),
+                             tour_history(spark, root) if tours is None else tours, YEAR_START, YEAR_END)
 
 
 def supplier_stage_daily(spark: SparkSession, root: str) -> DataFrame:
-    return supplier_daily(spark, root)
+    return L.supplier_stage_daily(supplier_stages(spark, root))
 
 
 def supplier_history(spark: SparkSession, root: str, tours: DataFrame | None = None) -> DataFrame:
-    return L.supplier_lifecycle_history(supplier_daily(spark, root, tours))
+    return L.supplier_lifecycle_history(supplier_stages(spark, root, tours))
 
 
 def supplier_lifecycle_history(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +130,7 @@ def revenue_by_supplier_stage(spark: SparkSession, root: str) -> DataFrame:
     bookings = (staged(src, "bookings")
                 .withColumn("date", F.to_date("checkout_at"))
                 .filter((F.col("date") >= F.lit(YEAR_START)) & (F.col("date") <= F.lit(YEAR_END))))
-    stages = supplier_daily(spark, root).select("supplier_id", "date", "lifecycle_stage")
+    stages = supplier_stage_daily(spark, root).select("supplier_id", "date", "lifecycle_stage")
     return (bookings.join(stages, ["supplier_id", "date"], "left")
             .groupBy(F.coalesce(F.col("lifecycle_stage"), F.lit("untracked")).alias("lifecycle_stage"))
             .agg(F.count("booking_id").alias("total_bookings"),

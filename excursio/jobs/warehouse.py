@@ -14,6 +14,7 @@ from ..operators import quality as Q
 from ..plans import places, staging, supply
 from ..sources import SOURCE_NAMES, UndescribedColumns, metric_time_spine, save_table, save_view
 from ..sources.schemas import SOURCE_DESCRIPTIONS
+from ..session import cut_lineage
 from .bookings import booking_fact
 from .common import AS_OF, open_sources, staged
 
@@ -149,17 +150,17 @@ def write_warehouse(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     publish(supply.dim_care_tickets(stg["care_tickets"]), "dim_care_tickets", "Care ticket dimension.")
     publish(supply.dim_customers(stg["customers"], as_of), "dim_customers", "Customer accounts with the days since signup.")
     publish(supply.dim_suppliers_history(stg["supplier_history"]), "dim_suppliers_history", "Supplier versions.")
-    online = publish(L.tour_online_daily(L.tour_state_daily(stg["tour_history"], as_of),
-                                         L.tour_bookable_daily(stg["option_bookable_history"], as_of)),
-                     "int_tour_online_daily", "Daily online state of tours.")
-    tours_hist = publish(L.tour_lifecycle_history(online, L.tour_activation_dates(stg["reviews"])),
+    publish(L.tour_online_daily(L.tour_state_daily(stg["tour_history"], as_of),
+                                L.tour_bookable_daily(stg["option_bookable_history"], as_of)),
+            "int_tour_online_daily", "Daily online state of tours.")
+    tours_hist = publish(L.tour_lifecycle_history(stg["tour_history"], L.bookable_periods(stg["option_bookable_history"], as_of),
+                                                  L.tour_activation_dates(stg["reviews"]), as_of),
                          "dim_tour_lifecycle_stage_history", "Tour lifecycle runs.")
     publish(L.tour_lifecycle_current(tours_hist), "dim_tour_lifecycle_stage", "Current tour stage.")
-    supplier_daily = publish(
-        L.supplier_stage_daily(L.supplier_universe(stg["supplier_accounts"]),
-                               L.supplier_deactivation_windows(stg["supplier_status_history"], as_of), tours_hist),
-        "int_supplier_stage_daily", "Daily supplier stage.")
-    sup_hist = publish(L.supplier_lifecycle_history(supplier_daily), "dim_supplier_lifecycle_stage_history",
+    stages = cut_lineage(L.supplier_stages(L.supplier_universe(stg["supplier_accounts"]),
+                                           L.supplier_deactivation_windows(stg["supplier_status_history"], as_of), tours_hist))
+    publish(L.supplier_stage_daily(stages), "int_supplier_stage_daily", "Daily supplier stage.")
+    sup_hist = publish(L.supplier_lifecycle_history(stages), "dim_supplier_lifecycle_stage_history",
                        "Supplier lifecycle runs.")
     publish(L.supplier_lifecycle_current(sup_hist), "dim_supplier_lifecycle_stage", "Current supplier stage.")
     publish(analytics.top_destinations_monthly(fact), "rpt_top_destinations_monthly", "Top destinations per month.")

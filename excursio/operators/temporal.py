@@ -105,6 +105,28 @@ def log_to_periods(log: DataFrame, key: Sequence[str], ts: str, as_of: dt.dateti
             .drop("_next"))
 
 
+def clip_to_days(periods: DataFrame, start: str, end: str, first_day: dt.date, last_day: dt.date,
+                 end_exclusive: bool = False) -> DataFrame:
+    """Add ``first_day`` and ``last_day``, the UTC days of each period within the calendar given by the two dates.
+
+    Periods outside the calendar are dropped; ``end_exclusive`` treats the end day as not covered."""
+    until = F.date_sub(F.to_date(end), 1) if end_exclusive else F.to_date(end)
+    return (periods.withColumns({"first_day": F.greatest(F.to_date(start), F.lit(first_day)), "last_day": F.least(until, F.lit(last_day))})
+            .filter(F.col("first_day") <= F.col("last_day")))
+
+
+def merge_day_ranges(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join the day ranges (``first_day``, ``last_day``) of each key that overlap or follow each other.
+
+    Equal ranges are dropped first, so a key has no more rows than its calendar has pairs of days."""
+    so_far = Window.partitionBy(*key).orderBy("first_day", "last_day").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("first_day") > F.date_add(F.max("last_day").over(so_far), 1)
+    numbered = ranges.select(*key, "first_day", "last_day").distinct().withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+    upto = Window.partitionBy(*key).orderBy("first_day", "last_day").rowsBetween(Window.unboundedPreceding, 0)
+    return (numbered.withColumn("_range", F.sum("_new").over(upto)).groupBy(*key, "_range")
+            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).drop("_range"))
+
+
 def expand_periods_daily(periods: DataFrame, start: str, end: str, first_day: dt.date, last_day: dt.date,
                          day: str = "date", end_exclusive: bool = False) -> DataFrame:
     """One row per calendar day a period covers, within ``[first_day, last_day]``.
@@ -113,16 +135,8 @@ def expand_periods_daily(periods: DataFrame, start: str, end: str, first_day: dt
     generated rows are bounded by the calendar, and empty periods vanish before ``sequence``.
     ``end_exclusive`` treats the end day as not covered (half-open date windows).
     """
-    s = F.to_date(F.col(start))
-    e = F.to_date(F.col(end))
-    if end_exclusive:
-        e = F.date_sub(e, 1)
-    s = F.greatest(s, F.lit(first_day))
-    e = F.least(e, F.lit(last_day))
-    return (periods.withColumn("_s", s).withColumn("_e", e)
-            .filter(F.col("_s") <= F.col("_e"))
-            .withColumn(day, F.explode(F.sequence(F.col("_s"), F.col("_e"))))
-            .drop("_s", "_e"))
+    return (clip_to_days(periods, start, end, first_day, last_day, end_exclusive=end_exclusive)
+            .withColumn(day, F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day"))
 
 
 def nth_event(df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], n: int) -> DataFrame:
@@ -139,24 +153,26 @@ def nth_event(df: DataFrame, key: Sequence[str], order: Sequence[ColumnLike], n:
 def collapse_runs(df: DataFrame, keys: Sequence[str], order: str, state: Sequence[str],
                   any_true: Sequence[str] = (), carry_max: Sequence[str] = (), run_id: str = "run_id",
                   valid_from: str = "valid_from", valid_to: str = "valid_to",
-                  days: str | None = "days_in_stage", break_on_gap: bool = False) -> DataFrame:
+                  days: str | None = "days_in_stage", break_on_gap: bool = False, until: str | None = None) -> DataFrame:
     """Gaps and islands: collapse ordered rows of each key into maximal runs of equal ``state``.
 
     A run starts at a key's first row and wherever any state column differs from the row
     before; date gaps do not break a run unless ``break_on_gap``.  Each run gives its first and last ``order`` value,
     ``days`` = their difference plus one, ``any_true`` flags OR-ed over the run, ``carry_max``
-    columns' maxima and ``run_id`` numbered 1, 2, ... per key.
+    columns' maxima and ``run_id`` numbered 1, 2, ... per key.  Rows are single days, or stretches of
+    days up to and with ``until``.
     """
+    last = until or order
     w = Window.partitionBy(*keys).orderBy(order)
     changed = F.row_number().over(w) == 1
     for s in state:
         changed = changed | ~F.lag(s).over(w).eqNullSafe(F.col(s))
     if break_on_gap:
-        changed = changed | (F.datediff(F.col(order), F.lag(order).over(w)) > 1)
+        changed = changed | (F.datediff(F.col(order), F.lag(last).over(w)) > 1)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (df.withColumn("_start", F.when(changed, 1).otherwise(0))
                 .withColumn(run_id, F.sum("_start").over(running).cast("long")))
-    aggs = [F.min(order).alias(valid_from), F.max(order).alias(valid_to)]
+    aggs = [F.min(order).alias(valid_from), F.max(last).alias(valid_to)]
     aggs += [F.bool_or(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in any_true]
     aggs += [F.max(c).alias(c) for c in carry_max]
     out = numbered.groupBy(*keys, run_id, *state).agg(*aggs)

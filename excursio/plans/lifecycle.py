@@ -1,16 +1,15 @@
 """Tour and supplier lifecycles: daily online state, stages and SCD2 stage histories.
 
-The daily grain is entity x calendar day.  Every change log is turned into periods with one
-window per entity, periods are clipped to the calendar before they are expanded to days, and
-all later steps are windows or aggregates keyed by the same entity, so the plan shuffles once
-per entity key instead of joining periods against the calendar.
+Change logs become periods, clipped to the calendar.  Stage histories are worked out on stretches of days
+on which nothing changes, so their size follows the number of changes and not the length of the
+calendar; only results that are wanted by the day are expanded to days, as their last step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import temporal as T
@@ -52,16 +51,14 @@ def tour_state_daily(tour_log: DataFrame, as_of: dt.datetime = AS_OF, first_day:
             .agg(F.bool_or("is_online").alias("is_online_dim_tour")))
 
 
-def _bookable(c: str = "bookable_status") -> F.Column:
+def _bookable(c: str = "bookable_status") -> Column:
     return (F.coalesce(F.col(c), F.lit(False))
             & (F.col("supplier_status") == "active") & (F.col("tour_status") == "active")
             & (F.col("tour_option_status") == "active"))
 
 
-def tour_bookable_daily(option_log: DataFrame, as_of: dt.datetime = AS_OF, close_on_offline: bool = False,
-                        first_day: dt.date = LIFECYCLE_SPINE_START,
-                        last_day: dt.date = LIFECYCLE_SPINE_END) -> DataFrame:
-    """Days on which a tour had a bookable option whose supplier, tour and option are all active.
+def bookable_periods(option_log: DataFrame, as_of: dt.datetime = AS_OF, close_on_offline: bool = False) -> DataFrame:
+    """``tour_id``, ``period_start`` and ``period_end`` of the times at which an option, its tour and supplier were all active.
 
     By default only bookable events are kept before periods are formed, so a later offline
     event never ends a period.  ``close_on_offline`` forms periods over all events of the option
@@ -73,7 +70,14 @@ def tour_bookable_daily(option_log: DataFrame, as_of: dt.datetime = AS_OF, close
         periods = periods.filter(_bookable())
     else:
         periods = T.log_to_periods(option_log.filter(_bookable()), ["tour_option_id"], "binlog_timestamp", as_of)
-    days = T.expand_periods_daily(periods.select("tour_id", "period_start", "period_end"),
+    return periods.select("tour_id", "period_start", "period_end")
+
+
+def tour_bookable_daily(option_log: DataFrame, as_of: dt.datetime = AS_OF, close_on_offline: bool = False,
+                        first_day: dt.date = LIFECYCLE_SPINE_START,
+                        last_day: dt.date = LIFECYCLE_SPINE_END) -> DataFrame:
+    """Days on which a tour had a bookable option (see ``bookable_periods``)."""
+    days = T.expand_periods_daily(bookable_periods(option_log, as_of, close_on_offline),
                                   "period_start", "period_end", first_day, last_day)
     return days.select("date", "tour_id").distinct().withColumn("is_online_bookable", F.lit(True))
 
@@ -93,8 +97,8 @@ def tour_activation_dates(reviews: DataFrame, n: int = 3) -> DataFrame:
     return nth.select(F.col("activity_id").alias("tour_id"), F.col("date").alias("activation_date"))
 
 
-def classify_tour_stage(days_idle: F.Column, ever_online: F.Column, activated: F.Column,
-                        dormant: int = DORMANT_AFTER_DAYS, churned: int = CHURNED_AFTER_DAYS) -> F.Column:
+def classify_tour_stage(days_idle: Column, ever_online: Column, activated: Column,
+                        dormant: int = DORMANT_AFTER_DAYS, churned: int = CHURNED_AFTER_DAYS) -> Column:
     """First match: never online, churned, dormant, activated, else pre-activated."""
     return (F.when(~ever_online, CREATED)
             .when(days_idle >= churned, CHURNED)
@@ -117,18 +121,72 @@ def tour_stage_daily(online_daily: DataFrame, activation: DataFrame, dormant: in
     return df.withColumn("lifecycle_stage", stage)
 
 
-def tour_lifecycle_history(online_daily: DataFrame, activation: DataFrame, split_on_gap: bool = False,
-                           dormant: int = DORMANT_AFTER_DAYS, churned: int = CHURNED_AFTER_DAYS) -> DataFrame:
-    """SCD2 runs of tour stages per tour and owner.
+def _unchanged_stretches(owned: DataFrame, bookable: DataFrame, activation: DataFrame) -> DataFrame:
+    """For each tour and owner, the stretches ``since`` to before ``until`` in which no day differs from the others.
 
-    ``previous_stage`` and run numbers are per tour and owner; ``is_current`` marks the runs that
-    end on the tour's last day over all owners.  ``split_on_gap`` also breaks a run where the
-    owner's days are not consecutive.
+    ``is_online`` holds for the owner on all of a stretch's days.  A tour's stretches begin where any of
+    its ranges begins or has ended and where it was activated, so they are the same for all its owners.
     """
-    daily = tour_stage_daily(online_daily, activation, dormant, churned)
-    runs = T.collapse_runs(daily, ["tour_id", "supplier_id"], "date", ["lifecycle_stage"],
+    booked = T.merge_day_ranges(bookable, ["tour_id"])
+    edges = (owned.select("tour_id", "first_day", "last_day").unionByName(booked)
+             .select("tour_id", F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("edge"))
+             .unionByName(activation.select("tour_id", F.col("activation_date").alias("edge")).dropna()))
+    steps = F.array_sort(F.collect_set("edge"))
+    tours = (edges.groupBy("tour_id").agg(steps.alias("edges"))
+             .join(booked.groupBy("tour_id").agg(F.collect_list(F.struct("first_day", "last_day")).alias("booked")), "tour_id", "left")
+             .join(activation, "tour_id", "left")
+             .withColumn("steps", F.transform("edges", lambda edge, i: F.struct(edge.alias("since"), F.get("edges", i + 1).alias("until")))))
+    inside = F.filter("steps", lambda s: (s["since"] >= F.col("first_day")) & (s["since"] <= F.col("last_day")))
+    bookable_then = F.coalesce(F.exists("booked", lambda r: (r["first_day"] <= F.col("step.since")) & (F.col("step.since") <= r["last_day"])), F.lit(False))
+    return (owned.join(tours, "tour_id").withColumn("step", F.explode(inside))
+            .select("tour_id", "supplier_id", "step.since", "step.until", "activation_date", (F.col("is_online") | bookable_then).alias("is_online"))
+            .groupBy("tour_id", "supplier_id", "since", "until", "activation_date").agg(F.bool_or("is_online").alias("is_online")))
+
+
+def tour_lifecycle_history(tour_log: DataFrame, bookable: DataFrame, activation: DataFrame, as_of: dt.datetime = AS_OF,
+                           split_on_gap: bool = False, first_day: dt.date = LIFECYCLE_SPINE_START,
+                           last_day: dt.date = LIFECYCLE_SPINE_END, dormant: int = DORMANT_AFTER_DAYS,
+                           churned: int = CHURNED_AFTER_DAYS) -> DataFrame:
+    """SCD2 runs of tour stages per tour and owner, from the tour log and the tours' ``bookable_periods``.
+
+    The stages are those of ``tour_stage_daily``, found without a row per day: while a tour is offline its
+    stage can only change ``dormant`` and ``churned`` days after it was last online.  ``previous_stage`` and
+    run numbers are per tour and owner; ``is_current`` marks the runs that end on the tour's last day over all
+    owners.  ``split_on_gap`` also breaks a run where the owner's days are not consecutive.
+    """
+    periods = T.log_to_periods(tour_log, ["tour_id"], "update_timestamp_org", as_of, order=["user_id", "is_online"])
+    owned = (T.clip_to_days(periods, "period_start", "period_end", first_day, last_day)
+             .groupBy("tour_id", F.col("user_id").alias("supplier_id"), "first_day", "last_day")
+             .agg(F.coalesce(F.bool_or("is_online"), F.lit(False)).alias("is_online")))
+    stretches = _unchanged_stretches(owned, T.clip_to_days(bookable, "period_start", "period_end", first_day, last_day), activation)
+
+    # On one day, owners count in the order of their ids: a later owner's online day is seen from the next day on.
+    same_days = Window.partitionBy("tour_id", "since")
+    so_far = same_days.orderBy(F.col("supplier_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("tour_id").orderBy(F.unix_date("since")).rangeBetween(Window.unboundedPreceding, -1)
+    known = stretches.withColumns({
+        "last_online": F.max(F.when(F.col("is_online"), F.date_sub("until", 1))).over(before),
+        "idle_until": F.when(F.max("is_online").over(so_far), F.col("since"))
+        .when(F.max("is_online").over(same_days), F.date_add("since", 1)).otherwise(F.col("until")),
+        "is_ever_activated": F.coalesce(F.col("since") >= F.col("activation_date"), F.lit(False))})
+
+    live = F.when(F.col("is_ever_activated"), ACTIVATED).otherwise(PRE_ACTIVATED)
+    idle_for = lambda days: F.date_add("last_online", days)
+    part = lambda stage, since, until: F.struct(stage.alias("lifecycle_stage"), since.alias("since"), until.alias("until"))
+    once_online = lambda piece: F.when(F.col("last_online").isNotNull(), piece)
+    pieces = F.array(
+        F.when(F.col("last_online").isNull(), part(F.lit(CREATED), F.col("since"), F.col("idle_until"))),
+        once_online(part(live, F.col("since"), F.least(idle_for(dormant), F.col("idle_until")))),
+        once_online(part(F.lit(DORMANT), F.greatest(idle_for(dormant), F.col("since")), F.least(idle_for(churned), F.col("idle_until")))),
+        once_online(part(F.lit(CHURNED), F.greatest(idle_for(churned), F.col("since")), F.col("idle_until"))),
+        part(live, F.col("idle_until"), F.col("until")))
+    staged = (known.select("tour_id", "supplier_id", "activation_date", "is_ever_activated", F.explode(pieces).alias("piece"))
+              .filter("piece.since < piece.until")
+              .select("tour_id", "supplier_id", "activation_date", "is_ever_activated", "piece.lifecycle_stage", "piece.since",
+                      F.date_sub("piece.until", 1).alias("upto")))
+    runs = T.collapse_runs(staged, ["tour_id", "supplier_id"], "since", ["lifecycle_stage"],
                            any_true=["is_ever_activated"], carry_max=["activation_date"], run_id="stage_run_id",
-                           break_on_gap=split_on_gap)
+                           break_on_gap=split_on_gap, until="upto")
     runs = T.is_latest(runs, ["tour_id"], "valid_to", "is_current")
     runs = T.previous_in_run_order(runs, ["tour_id", "supplier_id"], "stage_run_id", "lifecycle_stage",
                                    "previous_stage")
@@ -172,51 +230,58 @@ def supplier_deactivation_windows(status_log: DataFrame, as_of: dt.datetime = AS
         F.coalesce(F.col("next_active"), end_default).alias("deactivated_to"))
 
 
-def supplier_stage_daily(universe: DataFrame, windows: DataFrame, tour_history: DataFrame,
-                         first_day: dt.date = LIFECYCLE_SPINE_START,
-                         last_day: dt.date = LIFECYCLE_SPINE_END) -> DataFrame:
-    """Daily stage of each tracked supplier from its tours' runs, self-deactivation and vanished tours.
+def supplier_stages(universe: DataFrame, windows: DataFrame, tour_history: DataFrame,
+                    first_day: dt.date = LIFECYCLE_SPINE_START, last_day: dt.date = LIFECYCLE_SPINE_END) -> DataFrame:
+    """Stage of each tracked supplier from its tours' runs, self-deactivation and vanished tours.
 
-    Tour runs and deactivation windows are expanded to supplier-days and reduced with
-    equi-join keys (supplier, day) only: no range join, and overlapping windows cannot
-    duplicate a day.
+    One row per stretch of days, ``since`` to ``upto``, in which none of the supplier's tours changes its stage
+    and no deactivation begins or ends.  Every run and window adds 1 to a counter on its first day and takes it
+    back after its last; running sums of the counters say which stages the supplier's tours are in.
     """
-    spine = T.expand_periods_daily(universe.withColumn("_end", F.lit(last_day)), "registration_date", "_end",
-                                   first_day, last_day).select("supplier_id", "date")
-    priority = F.create_map(*[x for i, s in enumerate(ROLLUP_PRIORITY) for x in (F.lit(s), F.lit(i))])
-    by_rank = F.create_map(*[x for i, s in enumerate(ROLLUP_PRIORITY) for x in (F.lit(i), F.lit(s))])
-    tour_days = T.expand_periods_daily(tour_history.filter(F.col("supplier_id").isNotNull()),
-                                       "valid_from", "valid_to", first_day, last_day)
-    rollup = (tour_days.groupBy("supplier_id", "date")
-              .agg(F.min(F.try_element_at(priority, F.col("lifecycle_stage"))).alias("_best"),
-                   F.bool_or("is_ever_activated").alias("_activated")))
-    deact_days = (T.expand_periods_daily(windows, "deactivated_from", "deactivated_to", first_day, last_day,
-                                         end_exclusive=True)
-                  .select("supplier_id", "date").distinct().withColumn("is_self_deactivated", F.lit(True)))
-    df = (spine.join(rollup, ["supplier_id", "date"], "left").join(deact_days, ["supplier_id", "date"], "left")
-          .withColumn("is_self_deactivated", F.coalesce(F.col("is_self_deactivated"), F.lit(False))))
-    base = F.coalesce(F.try_element_at(by_rank, F.col("_best")), F.lit(CREATED))
-    df = df.withColumn("_stage", F.when(F.col("is_self_deactivated"), F.lit(CHURNED)).otherwise(base))
-    w = Window.partitionBy("supplier_id").orderBy("date")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    was_past_created = F.coalesce(F.max(F.col("_stage") != CREATED).over(earlier), F.lit(False))
-    vanished = (F.col("_stage") == CREATED) & was_past_created
-    return df.select(
-        "date", "supplier_id",
-        F.when(vanished, F.lit(CHURNED)).otherwise(F.col("_stage")).alias("lifecycle_stage"),
-        F.coalesce(F.max(F.coalesce(F.col("_activated"), F.lit(False))).over(upto), F.lit(False))
-        .alias("is_ever_activated"),
-        "is_self_deactivated",
-        (vanished & ~F.col("is_self_deactivated")).alias("is_tours_vanished"),
-    )
-
-
-def supplier_lifecycle_history(daily: DataFrame) -> DataFrame:
-    """SCD2 runs of supplier stages; a run also breaks when either churn flag changes."""
-    runs = T.collapse_runs(daily, ["supplier_id"], "date",
+    begin = F.greatest("registration_date", F.lit(first_day))
+    tracked = universe.select("supplier_id", begin.alias("_begin")).filter(F.col("_begin") <= F.lit(last_day))
+
+    def changes(ranges: DataFrame, since: Column, until: Column, counter: Column, lasting: Column) -> DataFrame:
+        kept = (ranges.join(tracked, "supplier_id")
+                .withColumns({"_since": F.greatest(since, F.col("_begin")), "_until": F.least(until, F.date_add(F.lit(last_day), 1))})
+                .filter(F.col("_since") < F.col("_until")))
+        both = F.array(F.struct(F.col("_since").alias("day"), F.lit(1).alias("step"), lasting.cast("int").alias("activated")),
+                       F.struct(F.col("_until").alias("day"), F.lit(-1).alias("step"), F.lit(0).alias("activated")))
+        return kept.select("supplier_id", counter.alias("counter"), F.explode(both).alias("c")).select("supplier_id", "counter", "c.*")
+
+    of_tours = changes(tour_history, F.col("valid_from"), F.date_add("valid_to", 1), F.col("lifecycle_stage"), F.col("is_ever_activated"))
+    of_account = changes(windows, F.col("deactivated_from"), F.col("deactivated_to"), F.lit("deactivated"), F.lit(False))
+    start = tracked.select("supplier_id", F.lit("start").alias("counter"), F.col("_begin").alias("day"), F.lit(0).alias("step"), F.lit(0).alias("activated"))
+    counters = (*ROLLUP_PRIORITY, "deactivated")
+    days = (of_tours.unionByName(of_account).unionByName(start).groupBy("supplier_id", "day")
+            .agg(*[F.sum(F.when(F.col("counter") == c, F.col("step")).otherwise(0)).alias(f"_{i}") for i, c in enumerate(counters)],
+                 F.sum("activated").alias("_activated")))
+    in_order = Window.partitionBy("supplier_id").orderBy("day")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    some = [F.sum(f"_{i}").over(upto) > 0 for i in range(len(counters))]
+    best = F.coalesce(*[F.when(some[i], stage) for i, stage in enumerate(ROLLUP_PRIORITY)], F.lit(CREATED))
+    stages = days.select(
+        "supplier_id", F.col("day").alias("since"), F.date_sub(F.coalesce(F.lead("day").over(in_order), F.date_add(F.lit(last_day), 1)), 1).alias("upto"),
+        some[-1].alias("is_self_deactivated"), F.when(some[-1], CHURNED).otherwise(best).alias("_stage"),
+        (F.sum("_activated").over(upto) > 0).alias("is_ever_activated")).filter(F.col("since") <= F.lit(last_day))
+    earlier = Window.partitionBy("supplier_id").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    vanished = (F.col("_stage") == CREATED) & F.coalesce(F.max(F.col("_stage") != CREATED).over(earlier), F.lit(False))
+    return stages.withColumn("is_tours_vanished", vanished).select(
+        "supplier_id", "since", "upto", F.when(F.col("is_tours_vanished"), CHURNED).otherwise(F.col("_stage")).alias("lifecycle_stage"),
+        "is_ever_activated", "is_self_deactivated", "is_tours_vanished")
+
+
+def supplier_stage_daily(stages: DataFrame) -> DataFrame:
+    """The ``supplier_stages`` with a row per day."""
+    return stages.select(F.explode(F.sequence("since", "upto")).alias("date"), "supplier_id", "lifecycle_stage",
+                         "is_ever_activated", "is_self_deactivated", "is_tours_vanished")
+
+
+def supplier_lifecycle_history(stages: DataFrame) -> DataFrame:
+    """SCD2 runs of ``supplier_stages``; a run also breaks when either churn flag changes."""
+    runs = T.collapse_runs(stages, ["supplier_id"], "since",
                            ["lifecycle_stage", "is_self_deactivated", "is_tours_vanished"],
-                           any_true=["is_ever_activated"], run_id="stage_run_id")
+                           any_true=["is_ever_activated"], run_id="stage_run_id", until="upto")
     runs = T.is_latest(runs, ["supplier_id"], "valid_to", "is_current")
     runs = T.previous_in_run_order(runs, ["supplier_id"], "stage_run_id", "lifecycle_stage", "previous_stage")
     return runs.select("supplier_id", "lifecycle_stage", "valid_from", "valid_to", "is_current", "days_in_stage",

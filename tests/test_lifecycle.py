@@ -104,7 +104,8 @@ def tour_history_of(spark, close_on_offline):
     tour_log, option_log, reviews, _, _ = scenario_frames(spark)
     online = L.tour_online_daily(L.tour_state_daily(tour_log),
                                  L.tour_bookable_daily(option_log, close_on_offline=close_on_offline))
-    return online, L.tour_lifecycle_history(online, L.tour_activation_dates(reviews))
+    return online, L.tour_lifecycle_history(tour_log, L.bookable_periods(option_log, close_on_offline=close_on_offline),
+                                            L.tour_activation_dates(reviews))
 
 
 def _expected(runs):
@@ -126,8 +127,8 @@ def test_tour_runs(spark, close_on_offline, expected):
 def test_supplier_runs(spark, close_on_offline, expected):
     _, history = tour_history_of(spark, close_on_offline)
     _, _, _, accounts, status = scenario_frames(spark)
-    daily = L.supplier_stage_daily(L.supplier_universe(accounts), L.supplier_deactivation_windows(status), history)
-    runs = L.supplier_lifecycle_history(daily)
+    runs = L.supplier_lifecycle_history(
+        L.supplier_stages(L.supplier_universe(accounts), L.supplier_deactivation_windows(status), history))
     got = spark_rows(runs, ["supplier_id", "lifecycle_stage", "valid_from", "valid_to", "days_in_stage"])
     assert got == _expected(expected)
     churned = runs.filter("supplier_id = 504 AND lifecycle_stage = '05. Churned'").first()
@@ -163,9 +164,8 @@ def test_owner_moves_back_is_one_run_unless_split(spark):
                                 RAW_SCHEMAS["tour_history"])
     empty = spark.createDataFrame([], RAW_SCHEMAS["option_bookable_history"])
     no_reviews = spark.createDataFrame([], "tour_id bigint, activation_date date")
-    online = L.tour_online_daily(L.tour_state_daily(log), L.tour_bookable_daily(empty))
-    one = L.tour_lifecycle_history(online, no_reviews).filter("supplier_id = 7").count()
-    two = L.tour_lifecycle_history(online, no_reviews, split_on_gap=True).filter("supplier_id = 7").count()
+    one = L.tour_lifecycle_history(log, L.bookable_periods(empty), no_reviews).filter("supplier_id = 7").count()
+    two = L.tour_lifecycle_history(log, L.bookable_periods(empty), no_reviews, split_on_gap=True).filter("supplier_id = 7").count()
     assert (one, two) == (1, 2)
 
 
@@ -188,10 +188,9 @@ def test_vanished_tours_become_churned(spark):
     empty = spark.createDataFrame([], RAW_SCHEMAS["option_bookable_history"])
     no_reviews = spark.createDataFrame([], "tour_id bigint, activation_date date")
     no_status = spark.createDataFrame([], RAW_SCHEMAS["supplier_status_history"])
-    history = L.tour_lifecycle_history(L.tour_online_daily(L.tour_state_daily(log), L.tour_bookable_daily(empty)),
-                                       no_reviews)
-    daily = L.supplier_stage_daily(L.supplier_universe(accounts), L.supplier_deactivation_windows(no_status), history)
-    runs = spark_rows(L.supplier_lifecycle_history(daily),
+    history = L.tour_lifecycle_history(log, L.bookable_periods(empty), no_reviews)
+    stages = L.supplier_stages(L.supplier_universe(accounts), L.supplier_deactivation_windows(no_status), history)
+    runs = spark_rows(L.supplier_lifecycle_history(stages),
                       ["lifecycle_stage", "valid_from", "valid_to", "is_tours_vanished"])
     assert runs == [(L.PRE_ACTIVATED, d("01-01"), d("01-10"), False), (L.CHURNED, d("01-11"), d("12-31"), True)]
 
