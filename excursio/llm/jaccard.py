@@ -11,7 +11,7 @@ of a group of copies; it keeps one node per distinct set and finds every compone
    large groups of copies by as many links as they have members.
 3. For links between the components found so far, each node announces a prefix of its shingles, rarest
    first.  The prefix is lengthened while that lowers the estimated number of candidates: one that is
-   ``level`` shingles longer asks for ``level`` shared ones.
+   ``level`` shingles longer asks for ``level`` shared ones.  It is cut to the sizes of both sets.
 4. Candidates are verified on their whole sets, and the links are merged into components.
 """
 
@@ -38,6 +38,8 @@ LEADER_HASHES = 6
 LEVELS = (1, 2, 4, 8, 16, 32)
 # Cost of verifying a candidate pair, in shared prefix entries.
 VERIFY_COST = 20
+# Ratio of the largest to the smallest set in a class of sizes.
+SIZE_STEP = 1.05
 
 
 def _pack(items: np.ndarray) -> bytes:
@@ -171,7 +173,7 @@ def _leader_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame) -> DataFrame:
-    """The prefix shingles of each node with their ``level`` and the node's chosen ``top`` level."""
+    """Each node's chosen ``top`` level and the longest ``prefix`` of shared shingles that it allows."""
     # Of the first n/4 shingles in order, those that only this node has come first and match nothing.
     free = F.floor(F.col("n") / 4) - (F.col("n") - F.size("ranked"))
     def cost(level):
@@ -181,30 +183,44 @@ def _prefixes(nodes: DataFrame) -> DataFrame:
     possible = F.array(*[F.when(F.col("free") + level <= F.size("ranked"), cost(level)) for level in LEVELS])
     chosen = (nodes.withColumn("free", free).withColumn("top", F.array_min(F.array_compact(possible))["level"])
               .withColumn("prefix", F.slice("ranked", F.lit(1), (F.col("free") + F.col("top")).cast("int"))))
-    return (chosen.select("id", "n", "top", "free", F.size("ranked").alias("shared"), F.posexplode("prefix").alias("at", "r"))
-            .select("id", "n", "top", "shared", F.greatest(F.lit(1), F.col("at") + 1 - F.col("free")).alias("level"), F.col("r.item").alias("item")))
+    return chosen.select("id", "n", "top", F.size("ranked").alias("shared"), "prefix").filter(F.size("prefix") > 0)
+
+
+def _needed(a, b):
+    """Shingles that sets of the sizes ``a`` and ``b`` must share at least."""
+    return F.ceil(3 * (a + b) / 7)
 
 
 def _crossing_pairs(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Candidate pairs of nodes in different components.
 
     For each shingle, nodes outside its most frequent component are paired with all others; a shingle
-    that only one component has makes no pairs at all.
+    that only one component has makes no pairs at all.  The more alike two sets are in size, the more they
+    must share and the shorter are the prefixes in which a shared shingle must lie.  So each node announces
+    itself once for every class of sizes that its partners may have, with the prefix for that class.
     """
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
     entries = (_prefixes(nodes).join(components.withColumnRenamed("node", "id"), "id", "left")
-               .withColumn("component", F.coalesce("component_id", "id")).drop("component_id"))
+               .withColumn("component", F.coalesce("component_id", "id")).drop("component_id")
+               .withColumns({"own": size_class(F.col("n")), "partner": F.explode(F.sequence(size_class(F.ceil(3 * F.col("n") / 4)), size_class(4 * F.col("n") / 3)))}))
+    smallest = F.greatest(F.floor(F.pow(F.lit(SIZE_STEP), "partner")), F.ceil(3 * F.col("n") / 4))
+    unshared = F.col("n") - F.col("shared")
+    length = (F.col("n") - _needed(F.col("n"), smallest) + F.col("top") - unshared).cast("int")
+    entries = (entries.withColumn("length", length).filter("length > 0")
+               .select("id", "n", "top", "shared", "component", "own", "partner", F.posexplode(F.slice("prefix", F.lit(1), "length")).alias("at", "r"))
+               .withColumn("at", F.col("at") + unshared).withColumn("item", F.col("r.item")).drop("r"))
     main = (entries.groupBy("item", "component").count().groupBy("item")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
             .filter("components > 1").drop("components"))
     open_entries = entries.join(main, "item")
-    a = open_entries.filter("component != main").select("item", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "top", "shared", "level", "component")])
-    b = open_entries.select("item", "main", *[F.col(c).alias(f"b_{c}") for c in ("id", "n", "top", "shared", "level", "component")])
-    both = F.least("a_top", "b_top")
-    paired = a.join(b, "item").filter(
+    told = ("id", "n", "top", "shared", "at", "component")
+    a = open_entries.filter("component != main").select("item", "own", "partner", *[F.col(c).alias(f"a_{c}") for c in told])
+    b = open_entries.select("item", F.col("partner").alias("own"), F.col("own").alias("partner"), "main", *[F.col(c).alias(f"b_{c}") for c in told])
+    both, needed = F.least("a_top", "b_top"), _needed(F.col("a_n"), F.col("b_n"))
+    paired = a.join(b, ["item", "own", "partner"]).filter(
         (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("main")) | (F.col("a_id") < F.col("b_id")))
-        & (4 * F.least("a_n", "b_n") >= 3 * F.greatest("a_n", "b_n"))
-        & (7 * F.least("a_shared", "b_shared") >= 3 * (F.col("a_n") + F.col("b_n")))
-        & (F.greatest("a_level", "b_level") <= both))
+        & (4 * F.least("a_n", "b_n") >= 3 * F.greatest("a_n", "b_n")) & (F.least("a_shared", "b_shared") >= needed)
+        & (F.col("a_at") < F.col("a_n") - needed + both) & (F.col("b_at") < F.col("b_n") - needed + both))
     return (paired.groupBy(F.least("a_id", "b_id").alias("src"), F.greatest("a_id", "b_id").alias("dst"), both.alias("needed"))
             .count().filter("count >= needed").select("src", "dst"))
 
@@ -256,7 +272,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """
     labels = similar_documents(documents)
     dropped = labels.filter("doc_id != component_id").select("doc_id").distinct()
-    repeated = labels.groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("_repeated"))
-    kept = documents.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left")
-    once = kept.filter("_repeated").dropDuplicates(["doc_id"])
-    return kept.filter("_repeated is null").unionByName(once).select(*[f"`{c}`" for c in documents.columns])
+    repeated = labels.groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("repeated"))
+    whole = documents.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    kept = whole.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left")
+    once = kept.filter("repeated").dropDuplicates(["doc_id"])
+    return kept.filter("repeated is null").unionByName(once).select("row.*")
