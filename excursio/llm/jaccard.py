@@ -36,8 +36,9 @@ SHINGLE = 5
 CHUNK_SHINGLES, CHUNK_DOCUMENTS = 2_000_000, 30_000
 LEADER_HASHES = 6
 LEVELS = (1, 2, 4, 8, 16, 32)
-# Cost of verifying a candidate pair, in shared prefix entries.
-VERIFY_COST = 20
+# Cost of verifying the pairs that a shared prefix entry brings, in such entries: most pairs lie within a component
+# and need no verification.
+VERIFY_COST = 2
 # Ratio of the largest to the smallest set in a class of sizes.
 SIZE_STEP = 1.05
 
@@ -60,7 +61,8 @@ def _grouped(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Lis
     return owners[first], pa.ListArray.from_arrays(np.append(first, len(owners)).astype(np.int32), values.view(np.int64))
 
 
-_SENT = ("part", "uid", "doc_id", "n_shingles", "node", "items", "owners")
+_SENT = ("part", "chunk", "uid", "doc_id", "n_shingles", "node", "items", "owners")
+_TOLD = "chunk long, uid long, doc_id long, n_shingles long, node binary, items binary, owners binary"
 
 
 def _send(parts: int):
@@ -89,7 +91,8 @@ def _send(parts: int):
         n, m = len(sets), len(sent)
         return pa.RecordBatch.from_arrays([
             pa.array([(base + i) % parts for i in range(n)] + sent, pa.int32()),
-            pa.array([base + i for i in range(n)] + [base] * m, pa.int64()),
+            pa.array([base] * (n + m), pa.int64()),
+            pa.array([base + i for i in range(n)] + [None] * m, pa.int64()),
             pa.array(ids + [None] * m, pa.int64()),
             pa.array([len(s) for s in sets] + [None] * m, pa.int64()),
             pa.array(nodes + [None] * m, pa.binary()),
@@ -118,23 +121,38 @@ def _send(parts: int):
 
 
 def _answer(part: pa.Table) -> pa.Table:
-    """Pass documents on, and tell owners which of their shingles other chunks have too."""
-    documents = part.filter(pc.is_null(part["owners"]))
+    """Pass documents on, and tell each chunk which of its shingles other chunks have too, and whose they are."""
     asked = part.filter(pc.is_valid(part["owners"]))
-    items = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, asked["items"].to_pylist())])
+    items = [_unpack(i) for i in asked["items"].to_pylist()]
     owners = [np.frombuffer(o, np.int16) for o in asked["owners"].to_pylist()]
-    uids = np.concatenate([np.zeros(0, np.int64), *(np.where(o >= 0, base + o.astype(np.int64), -1) for base, o in zip(asked["uid"].to_pylist(), owners))])
+    chunk = np.repeat(np.arange(len(items)), [len(i) for i in items])
+    items, owners = np.concatenate([np.zeros(0, np.uint64), *items]), np.concatenate([np.zeros(0, np.int16), *owners])
     order = np.argsort(items)
-    items, uids = items[order], uids[order]
-    same = items[1:] == items[:-1]
-    told = (np.append(same, False) | np.append(False, same))[: len(items)] & (uids >= 0)
-    holders, lists = _grouped(uids[told], items[told])
-    before = [np.frombuffer(i, np.int64) for i in documents["items"].to_pylist()]
-    known = pa.ListArray.from_arrays(np.append(0, np.cumsum([len(i) for i in before])).astype(np.int32),
-                                     np.concatenate([np.zeros(0, np.int64), *before]))
-    columns = [documents.select(["uid", "doc_id", "n_shingles", "node"]).append_column("items", known),
-               pa.table({"uid": holders, "items": lists})]
-    return pa.concat_tables(columns, promote_options="default")
+    same = items[order][1:] == items[order][:-1]
+    repeated = np.zeros(len(items), bool)
+    repeated[order] = (np.append(same, False) | np.append(False, same))[: len(items)]
+    told = np.flatnonzero(repeated & (owners >= 0))
+    cuts = np.searchsorted(chunk[told], np.arange(len(asked) + 1))
+    some = np.flatnonzero(np.diff(cuts))
+    pieces = [told[cuts[i] : cuts[i + 1]] for i in some]
+    answers = pa.table({"chunk": asked["chunk"].take(pa.array(some)), "items": pa.array([items[p].tobytes() for p in pieces], pa.binary()),
+                        "owners": pa.array([owners[p].tobytes() for p in pieces], pa.binary())})
+    kept = part.filter(pc.is_null(part["owners"])).drop_columns(["part"])
+    return pa.concat_tables([kept, answers], promote_options="default")
+
+
+def _collect(chunk: pa.Table) -> pa.Table:
+    """The documents of a chunk, each with all its shingles that other documents have too."""
+    documents, told = (chunk.filter(test(chunk["owners"])) for test in (pc.is_null, pc.is_valid))
+    place = documents["uid"].to_numpy() - chunk["chunk"][0].as_py()
+    known = [np.frombuffer(i, np.uint64) for i in documents["items"].to_pylist()]
+    items = np.concatenate([np.zeros(0, np.uint64), *known, *(np.frombuffer(i, np.uint64) for i in told["items"].to_pylist())])
+    owners = np.concatenate([np.zeros(0, np.int64), np.repeat(place, [len(k) for k in known]), *(np.frombuffer(o, np.int16) for o in told["owners"].to_pylist())])
+    order = np.argsort(owners, kind="stable")
+    ends = np.searchsorted(owners[order], np.arange(len(place) + 1))
+    documents = documents.take(pa.array(np.argsort(place)))
+    shared = pa.ListArray.from_arrays(ends.astype(np.int32), items[order].view(np.int64))
+    return documents.select(["uid", "doc_id", "n_shingles", "node"]).append_column("items", shared)
 
 
 def shared_shingles(documents: DataFrame) -> DataFrame:
@@ -144,11 +162,9 @@ def shared_shingles(documents: DataFrame) -> DataFrame:
     Of equal texts within one task, only the first has items.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _send(parts), "part int, uid long, doc_id long, n_shingles long, node binary, items binary, owners binary")
-    told = sent.groupBy("part").applyInArrow(_answer, "uid long, doc_id long, n_shingles long, node binary, items array<long>")
-    return told.groupBy("uid").agg(F.max("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
-                                   F.max("node").alias("node"), F.flatten(F.collect_list("items")).alias("items"))
+    sent = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_send(parts), f"part int, {_TOLD}")
+    return (sent.groupBy("part").applyInArrow(_answer, _TOLD).groupBy("chunk")
+            .applyInArrow(_collect, "uid long, doc_id long, n_shingles long, node binary, items array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -176,8 +192,10 @@ def _prefixes(nodes: DataFrame) -> DataFrame:
     """Each node's chosen ``top`` level and the longest ``prefix`` of shared shingles that it allows."""
     # Of the first n/4 shingles in order, those that only this node has come first and match nothing.
     free = F.floor(F.col("n") / 4) - (F.col("n") - F.size("ranked"))
+    # Most candidates are about as large as the node, so their number is estimated from the prefix for its own size.
+    alike = F.col("n") - _needed(F.col("n"), F.col("n")) - (F.col("n") - F.size("ranked"))
     def cost(level):
-        entries = F.aggregate(F.slice("ranked", F.lit(1), (F.col("free") + level).cast("int")), F.lit(0).cast("double"),
+        entries = F.aggregate(F.slice("ranked", F.lit(1), F.greatest(F.lit(0), alike + level).cast("int")), F.lit(0).cast("double"),
                               lambda total, r: total + r["df"] - 1)
         return F.struct((entries * (1 + VERIFY_COST / level)).alias("cost"), F.lit(level).alias("level"))
     possible = F.array(*[F.when(F.col("free") + level <= F.size("ranked"), cost(level)) for level in LEVELS])
