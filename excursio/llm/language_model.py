@@ -34,7 +34,7 @@ PRIOR = 2000.0
 ENTRY_BITS, PROBES = 12, 8
 # Words or pairs in one shard; words of a chunk of texts that are counted, or scored, together.
 SHARD_KEYS = 2_000_000
-COUNTED_WORDS, SCORED_WORDS = 2_000_000, 1_000_000
+COUNTED_WORDS, SCORED_WORDS = 1_000_000, 500_000
 
 # Stands after every text and before the first one.
 _END = np.uint64(0x5851F42D4C957F2C)
@@ -75,8 +75,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, words, _ in _chunks(batches, COUNTED_WORDS):
         for keys in (words, _pairs(words)):
             keys, counts = np.unique(keys, return_counts=True)
-            for at in range(0, len(keys), 500_000):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 500_000].view(np.int64)), pa.array(counts[at : at + 500_000])], ["key", "n"])
+            for at in range(0, len(keys), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], ["key", "n"])
 
 
 def _hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
