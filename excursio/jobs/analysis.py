@@ -127,3 +127,7 @@ def bookings_with_supplier_version(spark: SparkSession, root: str) -> DataFrame:
     src = open_sources(spark, root)
     return supply_plan.bookings_with_supplier_version(staged(src, "bookings"),
                                                       supply_plan.dim_suppliers_history(staged(src, "supplier_history")))
+
+
+def next_tours_booked(spark: SparkSession, root: str) -> DataFrame:
+    return A.next_tours_booked(staged(open_sources(spark, root), "bookings"))

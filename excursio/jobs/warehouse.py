@@ -55,22 +55,22 @@ def incremental_booking_fact_by_day(spark: SparkSession, root: str, days: Sequen
     """Build the booking fact for a set of checkout days into a table partitioned by day.
 
     Only the days processed are replaced, so days can be run in any order, re-run, or resumed
-    after a stop.  Without ``days`` every day is processed in one run that replaces the table.  A day list is also
-    turned into a checkout-time range, so the scan of bookings skips row groups outside it.
+    after a stop; a day that has lost all its bookings loses its rows.  Without ``days`` every day is
+    processed.  A day list is also turned into a checkout-time range, so the scan of bookings skips row groups
+    outside it; an empty list with ``include_null`` processes the bookings without a checkout day alone.
     """
-    fact = booking_fact(spark, root)
+    fact, replaced = booking_fact(spark, root), None
     if days is not None:
-        days = sorted(days)
-        span = F.col("checkout_at").between(F.lit(days[0]).cast("timestamp"),
-                                             F.lit(days[-1] + dt.timedelta(days=1)).cast("timestamp"))
-        fact = fact.filter(span | F.col("checkout_at").isNull() if include_null else span)
-        fact = inc.select_days(fact, days, include_null)
-        inc.write_day_partitions(fact, table)
-    else:
-        if not include_null:
-            fact = fact.filter(F.col("checkout_date").isNotNull())
-        save_table(fact.hint("rebalance", "checkout_date"), table, partition_by=["checkout_date"])
-    return spark.table(table)
+        replaced = inc.processed_days(sorted(days), include_null)
+        span = F.lit(False)
+        if days:
+            span = F.col("checkout_at").between(F.lit(min(days)).cast("timestamp"), F.lit(max(days) + dt.timedelta(days=1)).cast("timestamp"))
+        fact = fact.filter(span | F.col("checkout_at").isNull() if include_null else span).filter(replaced)
+    elif not include_null:
+        replaced = F.col("checkout_date").isNotNull()
+        fact = fact.filter(replaced)
+    inc.write_day_partitions(fact, table, replaced)
+    return spark.table(table).select(*fact.columns)
 
 
 # The tables that readers outside the warehouse rely on: the name each is published under, the table and its key.

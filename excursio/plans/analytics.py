@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions import measures, month_start, split_place_name
 from ..operators.graph import connected_components
+from ..operators.temporal import next_in_order
+from ..session import cut_lineage
 
 LEAD_BANDS = (("negative", None, -1), ("0", 0, 0), ("1-6", 1, 6), ("7-29", 7, 29), ("30-89", 30, 89), ("90+", 90, None))
 
@@ -162,8 +164,38 @@ def approx_booking_value_quantiles(bookings: DataFrame, tours: DataFrame, accura
                       F.col("_q")[2].alias("p99"))
 
 
+def next_tours_booked(bookings: DataFrame, kept: int = 10) -> DataFrame:
+    """For each tour, the ``kept`` tours that its customers most often book next, with their share of all moves.
+
+    A move is two bookings of different tours that follow each other directly in a customer's history.  Every
+    booking is numbered within its customer (in time buckets, so no task sorts a whole customer) and joined with
+    the one of the next number.  Ties go to the lower tour id.
+    """
+    rows = bookings.select("customer_id", "tour_id", "checkout_at", "booking_id").dropna(subset=["customer_id", "tour_id", "checkout_at"])
+    numbered = next_in_order(rows, ["customer_id"], "checkout_at", ["booking_id"], number="number").select("customer_id", "number", "tour_id")
+    later = numbered.select("customer_id", (F.col("number") - 1).alias("number"), F.col("tour_id").alias("next_tour_id"))
+    moves = (numbered.join(later, ["customer_id", "number"]).filter("tour_id != next_tour_id")
+             .groupBy("tour_id", "next_tour_id").agg(F.count(F.lit(1)).alias("moves")))
+    order = Window.partitionBy("tour_id").orderBy(F.desc("moves"), "next_tour_id")
+    best = moves.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= kept)
+    return (best.join(moves.groupBy("tour_id").agg(F.sum("moves").alias("all_moves")), "tour_id")
+            .select("tour_id", "position", "next_tour_id", "moves", (F.col("moves") / F.col("all_moves")).alias("move_share")))
+
+
+NEXT_TOURS_BOOKED_SQL = """
+WITH ordered AS (
+  SELECT tour_id, lead(tour_id) OVER (PARTITION BY customer_id ORDER BY checkout_at, booking_id) AS next_tour_id
+  FROM bookings WHERE customer_id IS NOT NULL AND tour_id IS NOT NULL AND checkout_at IS NOT NULL),
+moves AS (SELECT tour_id, next_tour_id, count(*) AS moves FROM ordered WHERE next_tour_id <> tour_id GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT tour_id, CAST(row_number() OVER (PARTITION BY tour_id ORDER BY moves DESC, next_tour_id) AS INTEGER) AS position,
+         next_tour_id, moves, moves / sum(moves) OVER (PARTITION BY tour_id) AS move_share
+  FROM moves) WHERE position <= 10
+"""
+
+
 def supplier_ownership_components(tour_log: DataFrame,
-                                  cut_lineage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                                  cut_lineage: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """Suppliers linked by tours that moved between them, grouped into connected components."""
     owners = tour_log.select("tour_id", F.col("user_id").alias("supplier_id")).filter(F.col("supplier_id").isNotNull())
     labels = connected_components(owners, "tour_id", "supplier_id", cut_lineage)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ACCEPTED_BOOKING_STATUSES
@@ -95,33 +95,36 @@ def recover(spark: SparkSession, name: str) -> None:
         save_table(spark.table(f"{name}__next"), name)
 
 
-def write_day_partitions(fact: DataFrame, name: str, day: str = "checkout_date") -> None:
-    """Write fact rows into table ``name`` partitioned by ``day``, replacing only the days present.
+def write_day_partitions(fact: DataFrame, name: str, replaced: Column | None = None, day: str = "checkout_date") -> None:
+    """Write fact rows into table ``name`` partitioned by ``day``, replacing only the days processed.
 
-    The first write creates the table; later writes use dynamic partition overwrite, so a
+    ``replaced`` says of a stored day whether it was processed (default: all were): one that has no rows any
+    more is emptied.  The first write creates the table; later writes use dynamic partition overwrite, so a
     re-run replaces its own days and leaves every other day untouched.  Rows are rebalanced by
     day first, so each day lands in few files while adaptive execution still splits a day
     too large for one task.
     """
     spark = fact.sparkSession
-    fact = fact.hint("rebalance", day)
     if not table_exists(spark, name):
-        save_table(fact, name, partition_by=[day])
+        save_table(fact.hint("rebalance", day), name, partition_by=[day])
         return
-    columns = spark.table(name).columns
+    stored, columns = spark.table(name), spark.table(name).columns
+    processed = stored.select(day).distinct() if replaced is None else stored.select(day).distinct().filter(replaced)
+    emptied = [r[0] for r in processed.exceptAll(fact.select(day).distinct().intersect(processed)).collect()]
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        fact.select(*columns).write.insertInto(name, overwrite=True)
+        fact.hint("rebalance", day).select(*columns).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, previous)
+    rest = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema if f.name != day)
+    for gone in emptied:
+        value = "NULL" if gone is None else f"DATE '{gone}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({day} = {value}) SELECT {rest} WHERE false")
 
 
-def select_days(fact: DataFrame, days: Sequence, include_null: bool = False, day: str = "checkout_date"
-                ) -> DataFrame:
-    """Fact rows of the given days (and of the NULL day when asked)."""
-    cond = F.col(day).isin(*days) if days else F.lit(False)
-    if include_null:
-        cond = cond | F.col(day).isNull()
-    return fact.filter(cond)
+def processed_days(days: Sequence, include_null: bool = False, day: str = "checkout_date") -> Column:
+    """True for the given days, and for the NULL day when asked."""
+    chosen = F.coalesce(F.col(day).isin(*days), F.lit(False)) if days else F.lit(False)
+    return chosen | F.col(day).isNull() if include_null else chosen

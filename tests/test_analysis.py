@@ -21,6 +21,7 @@ UTC = dt.timezone.utc
     (jobs.metric_time_series_daily, M.METRIC_TIME_SERIES_DAILY_SQL),
     (jobs.review_measures_by_supplier_month, M.REVIEW_MEASURES_BY_SUPPLIER_MONTH_SQL),
     (jobs.top_destinations_monthly, A.TOP_DESTINATIONS_MONTHLY_SQL),
+    (jobs.next_tours_booked, A.NEXT_TOURS_BOOKED_SQL),
     (jobs.tour_performance_scorecard, A.TOUR_SCORECARD_SQL),
     (jobs.care_contact_rate_by_category, A.CARE_CONTACT_RATE_SQL),
     (jobs.booking_lead_time_profile, A.LEAD_TIME_PROFILE_SQL),

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import assert_same, spark_rows
+from pyspark.sql import functions as F
 
 from excursio.jobs import bookings as booking_jobs
 from excursio.jobs import warehouse as jobs
@@ -67,7 +68,26 @@ def test_day_partitions_rebuild_equals_fact(spark, sf0001):
     jobs.incremental_booking_fact_by_day(spark, sf0001, days[half:], include_null=False, table=table)
     jobs.incremental_booking_fact_by_day(spark, sf0001, days[:half], include_null=True, table=table)
     out = jobs.incremental_booking_fact_by_day(spark, sf0001, days[:3], include_null=False, table=table)
-    assert_same(spark_rows(out, fact.columns), spark_rows(fact))
+    assert out.columns == fact.columns
+    assert_same(spark_rows(out), spark_rows(fact))
+
+
+def test_emptied_days_lose_their_rows(spark, sf0001, scratch):
+    for name in ("tours", "destinations"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    all_bookings = spark.read.parquet(f"{sf0001}/bookings.parquet")
+    undated = all_bookings.limit(3).withColumn("checkout_at", F.lit(None).cast("timestamp"))
+    all_bookings.unionByName(undated).write.parquet(f"{scratch}/bookings.parquet")
+    table, days = "fct_emptied_days", [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    before = jobs.incremental_booking_fact_by_day(spark, scratch, table=table)
+    assert before.filter(F.col("checkout_date").isin(days)).count() > 0 and before.filter("checkout_date IS NULL").count() >= 3
+    left = all_bookings.filter(~F.coalesce(F.to_date("checkout_at").isin(days), F.lit(False))).dropna(subset=["checkout_at"])
+    left.write.mode("overwrite").parquet(f"{scratch}/bookings.parquet")
+    jobs.incremental_booking_fact_by_day(spark, scratch, days[:1], include_null=False, table=table)
+    assert [r[0] for r in spark.table(table).filter(F.col("checkout_date").isin(days)).select("checkout_date").distinct().collect()] == days[1:]
+    jobs.incremental_booking_fact_by_day(spark, scratch, [], table=table)   # the undated bookings alone
+    assert spark.table(table).filter("checkout_date IS NULL").isEmpty()
+    assert_same(spark_rows(jobs.incremental_booking_fact_by_day(spark, scratch, table=table)), spark_rows(booking_jobs.booking_fact(spark, scratch)))
 
 
 def test_build_warehouse(spark, sf0001):
