@@ -33,7 +33,7 @@ PRIOR = 2000.0
 # Bits of a filter for each entry, and bits that an entry sets.
 ENTRY_BITS, PROBES = 12, 8
 # Words or pairs in one shard; words of a chunk of texts that are counted, or scored, together.
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 500_000
 COUNTED_WORDS, SCORED_WORDS = 1_000_000, 500_000
 
 # Stands after every text and before the first one.
