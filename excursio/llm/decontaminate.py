@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .words import slices
 
 WINDOW = 10
-# Benchmark text that one automaton holds; a larger benchmark is searched in several blocks.
-BLOCK_CHARS = 32_000_000
+# Words of benchmark text that one automaton holds, in some 500 MB; a larger benchmark is searched in several blocks.
+BLOCK_WORDS = 500_000
 
 # Normalising maps A-Z to a-z and every ASCII byte other than letters and digits to a blank.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -27,46 +30,51 @@ def _normal_words(text: str | None) -> list[bytes]:
 
 
 class Windows:
-    """Automaton over the windows of ten words of all items; an item of fewer words is one window."""
+    """Automaton over the windows of ten words of all items; an item of fewer words is one window.
+
+    It reads two characters for each word, the digits of the word's number.  First and second digits
+    are different characters, so a match always begins at a word; words of no item are two zeros.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
         import ahocorasick
 
-        found: dict[str, tuple[int, set[str]]] = {}
-        for item_id, text in items:
-            words = _normal_words(text)
+        self.names = [item_id for item_id, _ in items]
+        known = {word for _, text in items for word in _normal_words(text)}
+        base = isqrt(len(known)) + 1
+        self.codes = {word: chr(1 + n // base) + chr(1 + base + n % base) for n, word in enumerate(known)}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        sizes, owners, places = array("b"), array("q"), array("q")
+        for item, (_, text) in enumerate(items):
+            words = [self.codes[word] for word in _normal_words(text)]
             for i in range(max(1, len(words) - WINDOW + 1) if words else 0):
-                window = words[i : i + WINDOW]
-                names = found.setdefault(f" {b' '.join(window).decode('latin-1')} ", (len(window), set()))[1]
-                if item_id is not None:
-                    names.add(item_id)
-        self.automaton = ahocorasick.Automaton()
-        for window, value in found.items():
-            self.automaton.add_word(window, value)
+                window = "".join(words[i : i + WINDOW])
+                place = self.automaton.get(window, len(sizes))
+                if place == len(sizes):
+                    self.automaton.add_word(window, place)
+                    sizes.append(len(window) // 2)
+                places.append(place)
+                owners.append(item)
         self.automaton.make_automaton()
-        self.empty = not found
+        # The items of window w are owners[first[w]:first[w + 1]].
+        self.sizes, places = np.array(sizes, np.int64), np.array(places, np.int64)
+        self.owners = np.array(owners, np.int64)[np.argsort(places, kind="stable")]
+        self.first = np.append(0, np.cumsum(np.bincount(places, minlength=len(sizes)))).astype(np.int64)
 
     def scan(self, text: bytes) -> tuple[int, list[int], list[int], list[str]]:
-        """Number of words; where hit runs of words begin and end in the text's bytes; their items.
-
-        ``text`` is scanned once in normal form.  A hit's last word is found by counting blanks.
-        """
+        """Number of words; where hit runs of words begin and end in the text's bytes; their items."""
         plain = text.translate(_NORMAL)
         words = plain.split()
-        line = f" {b' '.join(words).decode('latin-1')} "
-        hits = [] if self.empty else list(self.automaton.iter(line))
+        hits = list(self.automaton.iter("".join([self.codes.get(word, "\0\0") for word in words]))) if len(self.sizes) else []
         if not hits:
             return len(words), [], [], []
-        covered, items, at, seen = np.zeros(len(words) + 1, np.int64), set(), 0, 0
-        for end, (size, names) in hits:
-            seen += line.count(" ", at, end)  # blanks before a word's closing blank: words up to it
-            at = end
-            covered[seen - size] += 1
-            covered[seen] -= 1
-            items |= names
-        hit = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+        at, window = np.array(hits, np.int64).T
+        end = (at + 1) // 2
+        edges = np.bincount(end - self.sizes[window], minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)
+        hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
         spans = np.array([m.span() for m in _WORD.finditer(plain)])[hit]
-        return len(words), spans[:, 0].tolist(), spans[:, 1].tolist(), sorted(items)
+        items = {self.names[i] for w in np.unique(window) for i in self.owners[self.first[w] : self.first[w + 1]]}
+        return len(words), spans[:, 0].tolist(), spans[:, 1].tolist(), sorted(items - {None})
 
 
 _built: dict[str, Windows] = {}
@@ -103,7 +111,7 @@ def _search(documents: DataFrame, items: list[tuple[str | None, str | None]], la
 
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text",
-                   block_chars: int = BLOCK_CHARS) -> DataFrame:
+                   block_words: int = BLOCK_WORDS) -> DataFrame:
     """Replace ``text`` by what it shares with the benchmark's texts.
 
     Adds ``n_words``; ``hit_starts`` and ``hit_ends``, the byte spans in the original UTF-8 text of
@@ -111,10 +119,12 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
     strings.  Words are runs of letters, digits and non-ASCII characters, with A-Z folded.  Null and
     empty texts have no words; items without words match nothing; an item without an id still
     marks words but is not listed.  The benchmark goes to the executors in blocks of about
-    ``block_chars`` characters, each searched in its own pass over the texts.
+    ``block_words`` words, each searched in its own pass over the texts.  What a pass found is stored
+    before the next begins, so that the driver and every worker hold one block at a time.
     """
     small = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.length("text") > 0)
-    blocks = -(-(small.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars) or 1
+    n_words = F.size(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    blocks = -(-(small.agg(F.sum(n_words)).first()[0] or 0) // block_words) or 1
     spans = F.array().cast("array<int>")
     found = documents.select(*[F.col(f"`{c}`") for c in documents.columns if c != text],
                              F.lit(0).cast("long").alias("n_words"), spans.alias("hit_starts"), spans.alias("hit_ends"),
@@ -122,6 +132,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
     for block in range(blocks):
         here = small.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         found = _search(found, [tuple(r) for r in here.collect()], block == blocks - 1)
+        if block < blocks - 1:
+            found = stored(found, "benchmark-hits")
     return found
 
 

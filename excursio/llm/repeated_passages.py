@@ -114,8 +114,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """Cut repeated passages from ``text`` and add ``removed_sentences``, those cut in whole or in part.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns pass through, ``text`` moves behind
-    them.  Null and empty texts stay as they are.  Rows that share a doc_id count as one document,
+    ``documents`` needs ``doc_id`` and ``text``; other columns pass through, whatever their names, but
+    for an earlier ``removed_sentences``, which is replaced; ``text`` moves behind them.  Null and empty texts stay as they are.  Rows that share a doc_id count as one document,
     so exact repeats of a row do not cut each other; rows without a doc_id are counted but not cut.
     First occurrences are found before the shuffle as far as a task sees them, and stored, so that the
     join with them can spread a passage that a third of all documents share over several tasks.
@@ -125,11 +125,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                    .filter("_n > 1").drop("_n"), "passages")
     later = (runs.join(first, "run").filter(~F.struct("doc_id", "place").eqNullSafe(F.col("_first")))
              .groupBy("doc_id").agg(F.collect_list(F.struct("place", "run")).alias("_later")))
-    rest = [c for c in documents.columns if c != "text"]
-    marked = documents.join(later, "doc_id", "left").select(
-        *[f"`{c}`" for c in rest], "text", F.col("_later.place").alias("_places"), F.col("_later.run").alias("_runs"))
-    schema = documents.select(*[f"`{c}`" for c in rest]).schema.add("text", "string").add("removed_sentences", "long")
-    return marked.mapInArrow(_cut, schema)
+    rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in ("text", "removed_sentences")]).alias("row")
+    marked = documents.select("doc_id", rest, "text").join(later, "doc_id", "left").select(
+        "row", "text", F.col("_later.place").alias("places"), F.col("_later.run").alias("runs"))
+    schema = marked.select("row", "text").schema.add("removed_sentences", "long")
+    return marked.mapInArrow(_cut, schema).select("row.*", "text", "removed_sentences")
+
+
+def cut_repeated_passages(documents: DataFrame) -> DataFrame:
+    """The documents without repeated passages, all columns as they were but for ``text``."""
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    return (remove_repeated_passages(documents.select("doc_id", row, "text"))
+            .select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
 def cleaned_documents(spark: SparkSession, root: str) -> DataFrame:

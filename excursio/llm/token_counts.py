@@ -6,6 +6,8 @@ crosses blocks is put together by a prefix scan over one small row per block.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from . import bpe
 from .storage import stored
 
 BLOCK_TOKENS = 8 << 20
@@ -68,3 +71,28 @@ def count_tokens(spark: SparkSession, files: str, separator: int, kind: str = "<
                      (F.col("length") + F.when(F.col("nth") == 0, F.col("carried")).otherwise(0)).alias("n_tokens"), F.lit(True).alias("ended")))
     last = left_over.groupBy("file").agg(F.max_by(F.struct("position", "carried"), "run").alias("end")).filter("end.carried > 0")
     return ended.unionByName(last.select("file", "end.position", F.col("end.carried").alias("n_tokens"), F.lit(False).alias("ended")))
+
+
+def write_token_files(documents: DataFrame, folder: str, tokenizer: str, separator: int, kind: str = "<u2") -> None:
+    """Write the token ids of every ``text``, each text followed by ``separator``, as flat files ``*.tokens``.
+
+    ``tokenizer`` is the content of a tokenizer file.  Special tokens written out in a text are encoded
+    as plain text, so the separator stands between documents only.  Null and empty texts are empty
+    documents.  Each task writes one file, in the order of its rows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root)
+        name = f"{root}/{uuid.uuid4().hex}"
+        with store.open_output_stream(f"{name}.part", compression=None) as out:
+            for batch in batches:
+                ids = batch.column(0)
+                flat, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy()
+                out.write(np.insert(flat, ends[1:] - ends[0], separator).astype(kind).tobytes())
+        yield pa.RecordBatch.from_pydict({"file": [name]})
+
+    plain = json.dumps(json.loads(tokenizer) | {"added_tokens": []})
+    # Only files of attempts that succeeded get their final name.
+    for row in bpe.encode(documents.select("text"), plain).mapInArrow(run, "file string").collect():
+        store, root = fs.FileSystem.from_uri(folder)
+        store.move(f"{row.file}.part", f"{row.file}.tokens")

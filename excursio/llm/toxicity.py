@@ -18,6 +18,7 @@ from .storage import stored
 
 # Labelled documents that a model is trained on at most; which ones depends on their ids alone.
 TRAINING_ROWS = 12_000
+# Words that the models weigh: the most frequent ones of the training rows.
 VOCABULARY = 20_000
 FOLDS = 3
 # Every step of the optimiser visits all tasks that hold training rows; there are few rows, so few tasks.
@@ -42,29 +43,40 @@ def _score(model: LogisticRegressionModel, rows: DataFrame, category: str, befor
 
 @dataclass
 class Chain:
-    """Fitted models by category, in the order in which they score."""
+    """Fitted models by category, in the order in which they score; there are none without training rows."""
 
-    vocabulary: CountVectorizerModel
-    models: dict[str, LogisticRegressionModel]
+    vocabulary: CountVectorizerModel | None
+    models: dict[str, LogisticRegressionModel | None]
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add a probability column ``p_<category>`` for each category; null and empty texts are scored
-        as texts without known words."""
-        rows = self.vocabulary.transform(documents.withColumn("_words", _words(text))).drop("_words")
+        """Add a probability column ``p_<category>`` for each category, in place of one of that name.
+
+        Null and empty texts are scored as texts without known words.  A chain that had nothing to be
+        trained on gives null.
+        """
+        names = {f"_p_{c}": f"p_{c}" for c in self.models}
+        row = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c not in names.values()]).alias("_row")
+        if self.vocabulary is None:
+            return documents.select(row).select("_row.*", *[F.lit(None).cast("double").alias(name) for name in names.values()])
+        rows = self.vocabulary.transform(documents.select(row, _words(text).alias("_words"))).drop("_words")
         before: list[str] = []
         for category, model in self.models.items():
             rows = _score(model, rows, category, before)
             before.append(category)
-        return rows.drop("_counts").withColumnsRenamed({f"_p_{c}": f"p_{c}" for c in before})
+        return rows.select("_row.*", *[F.col(old).alias(new) for old, new in names.items()])
 
 
 def fit_chain(labelled: DataFrame, categories: list[str], text: str = "text", key: str = "doc_id") -> Chain:
     """Train one model per category of ``labelled``, whose category columns hold 0 or 1.
 
-    Rows with a null label are left out.  The fold of a row follows from its key.
+    Rows with a null label are left out.  The fold of a row follows from its key.  The ``VOCABULARY``
+    most frequent words that at least three rows hold are weighed; where there are none, nothing is trained.
     """
     rows = labelled.dropna(subset=categories).select(key, *[F.col(c).cast("double").alias(c) for c in categories], _words(text).alias("_words"))
     rows = stored(rows, "labelled")
+    known = rows.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count().filter("count >= 3")
+    if known.isEmpty():
+        return Chain(None, dict.fromkeys(categories))
     vocabulary = CountVectorizer(inputCol="_words", outputCol="_counts", binary=True, vocabSize=VOCABULARY, minDF=3).fit(rows)
     rows = stored(vocabulary.transform(rows).drop("_words").withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(FOLDS))), "training").coalesce(TRAINING_TASKS).cache()
     models: dict[str, LogisticRegressionModel] = {}

@@ -80,11 +80,18 @@ def test_benchmark_windows_match_brute_force(spark, documents):
     source = _words(_texts()[-2])
     items = spark.createDataFrame([(1, " ".join(source[50:75]).upper()), (2, "A, b... C d"), (3, None), (4, "--"), (None, "ok")], "item_id long, text string")
     normal = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-    windows = {tuple(w[i : i + 10]) for r in items.collect() if (w := normal(r.text)) for i in range(max(1, len(w) - 9))}
-    for block_chars in (decontaminate.BLOCK_CHARS, 60):
-        for row in decontaminate.find_benchmark(documents.withColumn("body", F.col("text")), items, "body", block_chars).collect():
+    owners = collections.defaultdict(set)
+    for r in items.collect():
+        words = normal(r.text)
+        for i in range(max(1, len(words) - 9) if words else 0):
+            owners[tuple(words[i : i + 10])] |= {str(r.item_id)} - {"None"}
+    windows = owners.keys()
+    for block_words in (decontaminate.BLOCK_WORDS, 12):
+        for row in decontaminate.find_benchmark(documents.withColumn("body", F.col("text")), items, "body", block_words).collect():
             words = normal(row.text)
-            hit = {i + k for n in {len(w) for w in windows} for i in range(len(words) - n + 1) if tuple(words[i : i + n]) in windows for k in range(n)}
+            found = [(i, w) for n in {len(w) for w in windows} for i in range(len(words) - n + 1) if (w := tuple(words[i : i + n])) in windows]
+            hit = {i + k for i, w in found for k in range(len(w))}
+            assert row["items"] == sorted(set().union(*(owners[w] for _, w in found)))
             raw = (row.text or "").encode()
             assert row.n_words == len(words)
             assert [raw[a:b].decode().lower() for a, b in zip(row.hit_starts, row.hit_ends)] == [words[i] for i in sorted(hit)]
@@ -209,3 +216,30 @@ def test_toxicity_chain_on_held_out_documents(spark):
     scored = toxicity.fit_chain(data.filter("doc_id < 400"), ["flawed", "toxic"]).score(data.filter("doc_id >= 400"))
     wrong = scored.filter("(p_toxic >= 0.5) != (toxic = 1) or (p_flawed >= 0.5) != (flawed = 1)").count()
     assert wrong <= 2 and scored.columns == ["doc_id", "text", "flawed", "toxic", "p_flawed", "p_toxic"]
+
+
+def test_columns_of_any_name_and_empty_tables_pass(spark, documents):
+    names = ("removed_sentences", "_later", "row", "prediction", "p_toxic", "component_id", "n_words", "items", "repeated", "failed_rules")
+    clashing = documents.select("doc_id", "text", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    benchmark = spark.createDataFrame([("a", "one")], "item_id string, text string")
+    stages = (quality.keep_good_documents, jaccard.keep_one_of_each, repeated_passages.cut_repeated_passages,
+              lambda docs: decontaminate.drop_contaminated(docs, benchmark))
+    for stage in stages:
+        got = stage(clashing)
+        assert got.columns == clashing.columns
+        assert {tuple(r)[2:] for r in got.collect()} == {tuple(range(len(names)))}
+        assert stage(clashing.limit(0)).collect() == []
+    labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    scored = toxicity.fit_chain(labelled, ["toxic"]).score(clashing)
+    assert scored.count() == clashing.count() and scored.filter("p_toxic is not null").isEmpty()
+
+
+def test_token_files_keep_documents_apart(spark, scratch):
+    # Made-up texts, one of which spells out the end-of-text marker.
+    texts = ["one two", "before <|endoftext|> after", None, "", "last"]
+    content = bpe.tokenizer_file()
+    folder = f"file://{scratch}/token-files"
+    token_counts.write_token_files(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), folder, content, 50256)
+    got = sorted((r.position, r.n_tokens, r.ended) for r in token_counts.count_tokens(spark, f"{folder}/*.tokens", 50256).collect())
+    assert [n > 0 for _, n, _ in got] == [True, True, False, False, True] and all(ended for *_, ended in got)
+    assert got[1][1] > bpe.encode(spark.createDataFrame([(texts[1],)], "text string"), content).select(F.size("ids")).first()[0]
