@@ -20,7 +20,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document already holds."""
-    return repeated_passages.remove_repeated_passages(docs).select(*[f"`{c}`" for c in docs.columns])
+    return repeated_passages.cut_repeated_passages(docs)
 
 
 def benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written and read again by the next."""
+    """Apply all stages to ``documents``; each stage's result is written and read again by the next.
+
+    Null and empty texts and texts of few words are dropped by the quality rules.  Of repeated rows one
+    stays.  Further columns pass through all stages; an empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = new_folder(spark, name.replace(" ", "-"))
