@@ -9,19 +9,20 @@ from ..plans import bookings as booking_plan
 from ..plans import metrics as M
 from ..plans import supply as supply_plan
 from ..sources import metric_time_spine
-from .bookings import booking_fact
+from .bookings import booking_fact, booking_names
 from ..session import cut_lineage
 from .common import open_sources, staged
 
 
 def booking_measures_by_continent_category(spark: SparkSession, root: str) -> DataFrame:
-    return M.booking_measures(booking_fact(spark, root), list(M.BOOKING_MEASURES),
-                              ["metric_month", "destination_continent", "tour_category"])
+    return M.booking_measures(booking_fact(spark, root, lookups=()), list(M.BOOKING_MEASURES),
+                              ["metric_month", "destination_continent", "tour_category"],
+                              names=booking_names(spark, root, "tour_id", "destination_id"))
 
 
 def simple_metrics_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return M.simple_metrics(booking_fact(spark, root, lookups=("destinations",)), list(M.SIMPLE_METRICS),
-                            ["metric_month", "destination_continent"])
+    return M.simple_metrics(booking_fact(spark, root, lookups=()), list(M.SIMPLE_METRICS),
+                            ["metric_month", "destination_continent"], names=booking_names(spark, root, "destination_id"))
 
 
 def cancellation_rate_by_supplier(spark: SparkSession, root: str) -> DataFrame:

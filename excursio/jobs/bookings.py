@@ -76,13 +76,22 @@ def bookings_with_cancellation(spark: SparkSession, root: str) -> DataFrame:
     return plan.bookings_with_cancellation(staged(src, "bookings"), staged(src, "booking_status_history"))
 
 
+def booking_names(spark: SparkSession, root: str, *ids: str) -> dict[str, DataFrame]:
+    """The tables that hold the attributes of a booking's ``tour_id`` and ``destination_id``, by id."""
+    src = open_sources(spark, root)
+    tables = {"tour_id": lambda: staged(src, "tours").select("tour_id", "tour_category"),
+              "destination_id": lambda: places.dim_destinations(staged(src, "destinations")).select(
+                  "destination_id", "destination_name", "destination_country", "destination_continent")}
+    return {key: tables[key]() for key in ids}
+
+
 def agg_bookings_checkout_daily(spark: SparkSession, root: str) -> DataFrame:
     out = plan.agg_bookings_checkout_daily(booking_fact(spark, root, lookups=()))
     return save_table(out, "agg_bookings_checkout_daily", comment="Daily booking measures by checkout date.")
 
 
 def agg_bookings_destination_daily(spark: SparkSession, root: str) -> DataFrame:
-    return plan.agg_bookings_destination_daily(booking_fact(spark, root, lookups=("destinations",)))
+    return plan.agg_bookings_destination_daily(booking_fact(spark, root, lookups=()), booking_names(spark, root, "destination_id"))
 
 
 def agg_bookings_supplier_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +99,7 @@ def agg_bookings_supplier_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def agg_bookings_tour_category_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return plan.agg_bookings_tour_category_monthly(booking_fact(spark, root, lookups=("tours",)))
+    return plan.agg_bookings_tour_category_monthly(booking_fact(spark, root, lookups=()), booking_names(spark, root, "tour_id"))
 
 
 def classify_destination_names(spark: SparkSession, root: str) -> DataFrame:

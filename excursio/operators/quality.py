@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .temporal import next_in_order, running_total
+
 
 def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column with its NULL count, including columns that have none."""
@@ -101,7 +103,8 @@ def check_ordering(df: DataFrame, key: str, earlier: str, later: str) -> DataFra
     return df.filter(F.col(later) < F.col(earlier)).select(key, earlier, later)
 
 
-def check_no_overlap(df: DataFrame, key: str, version: str, start: str, end: str) -> DataFrame:
+def check_no_overlap(df: DataFrame, key: str, version: str, start: str, end: str,
+                     bucket_minutes: int = 7 * 24 * 60) -> DataFrame:
     """Ordered pairs of distinct versions of one key whose half-open windows overlap.
 
     Work follows the number of overlapping pairs, not the square of a key's versions.  Versions
@@ -109,16 +112,17 @@ def check_no_overlap(df: DataFrame, key: str, version: str, start: str, end: str
     are then the next ``k`` positions, where ``k`` is the count of the key's starts before its end
     minus its own position.  That count comes from one ordered pass over starts and ends, and
     each candidate partner is fetched by an equi-join on (key, position).  Each pair is found
-    from its earlier version and mirrored.
+    from its earlier version and mirrored.  Positions and counts are worked out within
+    ``bucket_minutes`` of a key's time and carried from one such bucket to the next, so a key with
+    a large share of all versions is ordered by many tasks.
     """
     bounded = df.filter(F.col(start).isNotNull() & F.col(end).isNotNull()).select(key, version, start, end)
-    numbered = bounded.withColumn("_pos", F.row_number().over(Window.partitionBy(key).orderBy(start, version)))
+    numbered = next_in_order(bounded, [key], start, [version, end], "_next", bucket_minutes=bucket_minutes, number="_pos").drop("_next")
     # Ends sort before starts at the same instant, so a running count of starts at an end counts
     # the starts strictly before it.
     marks = (numbered.select(key, "_pos", F.col(end).alias("_t"), F.lit(0).alias("_is_start"))
              .unionByName(numbered.select(key, "_pos", F.col(start).alias("_t"), F.lit(1).alias("_is_start"))))
-    running = Window.partitionBy(key).orderBy("_t", "_is_start").rowsBetween(Window.unboundedPreceding, 0)
-    before_end = (marks.withColumn("_starts_before", F.sum("_is_start").over(running))
+    before_end = (running_total(marks, [key], "_t", "_is_start", "_starts_before", ["_is_start"], bucket_minutes)
                   .filter(F.col("_is_start") == 0).select(key, "_pos", "_starts_before"))
     a = (numbered.join(before_end, [key, "_pos"])
          .filter(F.col("_starts_before") > F.col("_pos"))

@@ -85,6 +85,26 @@ def next_in_order(df: DataFrame, key: Sequence[str], ts: str, tie_breakers: Sequ
     return out.drop(*safe, "_b", "_following", "_before")
 
 
+def running_total(df: DataFrame, key: Sequence[str], ts: str, value: str, alias: str, tie_breakers: Sequence[ColumnLike] = (),
+                  bucket_minutes: int = 365 * 24 * 60) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over the key's rows up to each row, in (``ts``, ``tie_breakers``) order.
+
+    As in ``next_in_order``, rows are ordered only within (key, time bucket), and each bucket starts
+    from the total that the earlier ones carry over, so no task orders a whole key.
+    """
+    safe = _null_safe_key(df, key)
+    parts = [*safe, "_b"]
+    rows = df.withColumns({**safe, "_b": F.coalesce(F.floor(F.unix_micros(F.col(ts)) / (bucket_minutes * 60 * 1_000_000)),
+                                                     F.lit(NULL_BUCKET))})
+    earlier = Window.partitionBy(*safe).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*parts).agg(F.sum(value).alias("_total"))
+               .select(*parts, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried")))
+    so_far = (Window.partitionBy(*parts).orderBy(*asc_nulls_first([ts, *tie_breakers]))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (rows.join(carried, parts, "left").withColumn(alias, F.col("_carried") + F.coalesce(F.sum(value).over(so_far), F.lit(0)))
+            .drop(*parts, "_carried"))
+
+
 def close_versions(df: DataFrame, key: Sequence[str], valid_from: str, tie_breakers: Sequence[str] = (),
                    valid_to: str = "valid_to", open_end: dt.datetime = OPEN_END) -> DataFrame:
     """Half-open versions: each row ends where the key's next row (by ``valid_from``, NULL first) starts.

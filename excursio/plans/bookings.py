@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import commission_split, epoch_seconds_between, measures
+from ..operators.grouping import sum_by_names
 from .places import dim_destinations
 
 MILESTONE_STATUSES = ("pending", "confirmed", "cancellation_requested", "cancelled")
@@ -146,10 +148,10 @@ def agg_bookings_checkout_daily(fact: DataFrame) -> DataFrame:
                         measures.rate_or_zero("cancelled_bookings", "total_bookings", "cancellation_rate")))
 
 
-def agg_bookings_destination_daily(fact: DataFrame) -> DataFrame:
-    """Base measures per checkout date and destination."""
-    return fact.groupBy("checkout_date", "destination_id", "destination_name", "destination_country",
-                        "destination_continent").agg(*measures.base_measures())
+def agg_bookings_destination_daily(fact: DataFrame, names: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Base measures per checkout date and destination; ``names`` holds the destinations of a fact without them."""
+    return sum_by_names(fact, ["checkout_date", "destination_id", "destination_name", "destination_country",
+                               "destination_continent"], measures.base_measures(), names)
 
 
 def agg_bookings_supplier_monthly(fact: DataFrame) -> DataFrame:
@@ -160,12 +162,15 @@ def agg_bookings_supplier_monthly(fact: DataFrame) -> DataFrame:
                  F.sum("supplier_payout_in_cents").alias("total_supplier_payout_in_cents")))
 
 
-def agg_bookings_tour_category_monthly(fact: DataFrame) -> DataFrame:
-    """Base measures, average booking value and cancellation rate per checkout month and tour category."""
-    return (fact.withColumn("checkout_month", F.date_trunc("month", F.col("checkout_date").cast("timestamp")))
-            .groupBy("checkout_month", "tour_category")
-            .agg(*measures.base_measures(),
-                 F.avg(F.col("total_price_in_cents").cast("double")).alias("avg_booking_value_in_cents"))
+def agg_bookings_tour_category_monthly(fact: DataFrame, names: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Base measures, average booking value and cancellation rate per checkout month and tour category.
+
+    ``names`` holds the tours of a fact without their categories."""
+    monthly = fact.withColumn("checkout_month", F.date_trunc("month", F.col("checkout_date").cast("timestamp")))
+    valued = F.count("total_price_in_cents").alias("_valued")
+    average = F.try_divide(F.col("gross_bookings_in_cents").cast("double"), F.col("_valued").cast("double"))
+    return (sum_by_names(monthly, ["checkout_month", "tour_category"], [*measures.base_measures(), valued], names)
+            .withColumn("avg_booking_value_in_cents", average).drop("_valued")
             .withColumn("cancellation_rate",
                         measures.rate_or_zero("cancelled_bookings", "total_bookings", "cancellation_rate")))
 

@@ -7,12 +7,13 @@ metrics are computed from group totals after grouping, never from finer rates.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import month_start
+from ..operators.grouping import sum_by_names
 
 # Measures of the booking semantic model.
 BOOKING_MEASURES: dict[str, Callable[[], Column]] = {
@@ -26,8 +27,7 @@ BOOKING_MEASURES: dict[str, Callable[[], Column]] = {
     "total_participants": lambda: F.sum(F.col("number_of_participants").cast("long")),
 }
 
-# Entities and dimensions of the booking semantic model; time dimensions are UTC.
-BOOKING_ENTITIES = ("booking_id", "customer_id", "tour_id", "supplier_id", "destination_id")
+# Dimensions of the booking semantic model; time dimensions are UTC.
 BOOKING_DIMENSIONS: dict[str, Callable[[], Column]] = {
     "metric_day": lambda: F.to_date("checkout_at"),
     "metric_month": lambda: month_start("checkout_at"),
@@ -71,23 +71,31 @@ REVIEW_DIMENSIONS: dict[str, Callable[[], Column]] = {
 }
 
 
-def _dims(names: Sequence[str], catalog: dict[str, Callable[[], Column]], entities: Sequence[str]) -> list[Column]:
+def _dims(names: Sequence[str], catalog: dict[str, Callable[[], Column]]) -> list[Column]:
     return [catalog[n]().alias(n) if n in catalog else F.col(n) for n in names]
 
 
-def booking_measures(fact: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The named booking measures grouped by entities and dimensions; NULL values form groups."""
-    return fact.groupBy(*_dims(by, BOOKING_DIMENSIONS, BOOKING_ENTITIES)).agg(
-        *[BOOKING_MEASURES[m]().alias(m) for m in measures])
+def _booking_sums(fact: DataFrame, measures: Sequence[Column], by: Sequence[str],
+                  names: Mapping[str, DataFrame] | None) -> DataFrame:
+    named = {c for table in (names or {}).values() for c in table.columns}
+    own = {n: BOOKING_DIMENSIONS[n]() for n in by if n in BOOKING_DIMENSIONS and n not in named}
+    return sum_by_names(fact.withColumns(own), by, measures, names)
 
 
-def simple_metrics(fact: DataFrame, metrics: Sequence[str], by: Sequence[str], where: Column | None = None
-                   ) -> DataFrame:
-    """Simple metrics by dimensions, optionally filtered first."""
+def booking_measures(fact: DataFrame, measures: Sequence[str], by: Sequence[str],
+                     names: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The named booking measures grouped by entities and dimensions; NULL values form groups.
+
+    ``names`` maps ids to the tables with those dimensions that the fact lacks."""
+    return _booking_sums(fact, [BOOKING_MEASURES[m]().alias(m) for m in measures], by, names)
+
+
+def simple_metrics(fact: DataFrame, metrics: Sequence[str], by: Sequence[str], where: Column | None = None,
+                   names: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Simple metrics by dimensions, optionally filtered first; ``names`` as in ``booking_measures``."""
     if where is not None:
         fact = fact.filter(where)
-    return fact.groupBy(*_dims(by, BOOKING_DIMENSIONS, BOOKING_ENTITIES)).agg(
-        *[BOOKING_MEASURES[SIMPLE_METRICS[m]]().alias(m) for m in metrics])
+    return _booking_sums(fact, [BOOKING_MEASURES[SIMPLE_METRICS[m]]().alias(m) for m in metrics], by, names)
 
 
 def cancellation_rate(fact: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -122,7 +130,7 @@ def daily_measures_rollup(daily: DataFrame, grain: str = "month") -> DataFrame:
 
 def review_measures(reviews: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Counts of all and of active reviews by review, tour, supplier, time, status or tour name."""
-    return reviews.groupBy(*_dims(by, REVIEW_DIMENSIONS, ("review_id", "tour_id", "supplier_id"))).agg(
+    return reviews.groupBy(*_dims(by, REVIEW_DIMENSIONS)).agg(
         *[REVIEW_MEASURES[m]().alias(m) for m in measures])
 
 

@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 from compare import assert_matches_sql, assert_same, normalize, spark_rows
+from pyspark.sql import functions as F
 
 from excursio.jobs import bookings as jobs
+from excursio.operators.grouping import sum_by_names
 from excursio.plans import bookings as plan
 from excursio.plans import places
 from excursio.plans.staging import stage_bookings
@@ -133,8 +135,6 @@ def test_place_names(spark):
 
 
 def test_aggregates_of_hand_made_bookings(spark):
-    from pyspark.sql import functions as F
-
     from excursio.functions import commission_split
     april = dt.datetime(2024, 4, 2, 9, tzinfo=UTC)
     staged = stage_bookings(_bookings(spark, [
@@ -174,3 +174,23 @@ def test_measures_without_names_join_nothing(spark, sf0001):
 
     for query in (jobs.agg_bookings_supplier_monthly, analysis.daily_measures_monthly_rollup):
         assert "Join" not in query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_bookings_are_summed_before_names_are_joined(spark, sf0001):
+    from excursio.jobs import analysis
+
+    for query in (jobs.agg_bookings_destination_daily, jobs.agg_bookings_tour_category_monthly,
+                  analysis.simple_metrics_monthly, analysis.booking_measures_by_continent_category):
+        lines = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        join = next(i for i, line in enumerate(lines) if "Join LeftOuter" in line)
+        below = [line for line in lines[join + 1:] if "Aggregate" in line]
+        assert below and "booking_id" in "".join(below), query
+
+
+def test_sums_by_names_equal_those_of_joined_rows(spark):
+    rows = spark.createDataFrame([(1, "a", 5), (1, "a", None), (2, "b", 7), (3, "a", 1), (None, "a", 2), (4, "b", None)], "k int, own string, v long")
+    # Key 2 is listed twice, 3 is not listed, and 1 and 4 share a name.
+    table = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (4, "x"), (None, "never")], "k int, name string")
+    sums = [F.count("v").alias("n"), F.sum("v").alias("total")]
+    expected = rows.join(table, "k", "left").groupBy("own", "name").agg(*sums)
+    assert spark_rows(sum_by_names(rows, ["own", "name"], sums, {"k": table})) == spark_rows(expected)

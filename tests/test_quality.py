@@ -93,9 +93,12 @@ def test_overlap_pairs_equal_plain_self_join(spark):
                                F.col("b.version_number").alias("version_b"), F.col("a.valid_from").alias("valid_from_a"),
                                F.col("a.valid_to").alias("valid_to_a"), F.col("b.valid_from").alias("valid_from_b"),
                                F.col("b.valid_to").alias("valid_to_b"))
-    got = plan.check_scd2_overlap(df)
-    assert got.columns == expected.columns
-    assert spark_rows(got) == spark_rows(expected) and got.count() > 0
+    whole = spark_rows(expected)
+    assert whole
+    # All versions in one stretch of time, and versions that reach over many.
+    for got in (plan.check_scd2_overlap(df), Q.check_no_overlap(df, "supplier_id", "version_number", "valid_from", "valid_to", bucket_minutes=240)):
+        assert got.columns == expected.columns
+        assert spark_rows(got) == whole
 
 
 def test_suite_outcomes(spark, sf0001):

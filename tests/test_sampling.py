@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from graphlib import CycleError
 
+import pytest
 from compare import spark_rows
 
 from excursio.functions import pseudonymize_id, sampled_one_in, text_hash
 from excursio.jobs import sampling as jobs
-from excursio.operators.sampling import restrict_to_parent
+from excursio.operators.sampling import Extract, cascade, restrict_to_parent
 from excursio.plans import sampling as plan
 from excursio.sources.schemas import RAW_SCHEMAS
 
@@ -82,3 +84,35 @@ def test_sample_extract_writes_ordered_csv(spark, sf001, scratch):
     again = {r.extract_name: r.rows_written
              for r in jobs.sample_extract(spark, sf001, scratch, moduli=SMALL).collect()}
     assert again == report
+
+
+def test_only_builds_what_the_named_extracts_depend_on(spark):
+    asked = []
+
+    def extract(name, *parents):
+        return Extract(parents, lambda *built: asked.append((name, len(built))) or spark.range(1))
+
+    graph = {"last": extract("last", "left", "right"), "left": extract("left", "first"), "right": extract("right", "first"),
+             "first": extract("first"), "other": extract("other", "first")}
+    assert list(cascade(graph, only=["last"])) == ["last", "left", "right", "first"]
+    assert asked[0] == ("first", 0) and asked[-1] == ("last", 2) and len(asked) == 4
+    with pytest.raises(CycleError):
+        cascade({"a": extract("a", "b"), "b": extract("b", "a")})
+
+
+def test_values_of_supplier_tour_and_booking_extracts(spark):
+    # Made-up suppliers and bookings; a modulus of 1 samples every key.
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    destinations = spark.createDataFrame([(7,)], "destination_id bigint")
+    suppliers = spark.createDataFrame([(1, " Walks ", "Owner@x.org", 9, None, True, t, t), (2, "Far", "f@x.org", 8, True, True, t, t)], RAW_SCHEMAS["suppliers"])
+    tours = spark.createDataFrame([(10, None, 1, 7, None, None, "usd", None, None, t, t), (11, "Far tour", 2, 8, "walk", 5, "EUR", 60, True, t, t)], RAW_SCHEMAS["tours"])
+    chosen = plan.sample_suppliers(suppliers, tours, destinations, modulus=1)
+    assert [(r.supplier_id, r.destination_id, r.is_verified, r.is_active) for r in chosen.collect()] == [(1, 7, False, True)]
+    assert "Owner" not in chosen.first().supplier_email
+    sampled = plan.sample_tours(tours, chosen, modulus=1)
+    assert [tuple(r)[:9] for r in sampled.collect()] == [(10, "Untitled", 1, 7, "unknown", 0, "EUR", 0, False)]
+    columns = {"booking_id": 100, "tour_id": 10, "customer_id": 5, "supplier_id": 1, "destination_id": 3, "currency_code": "CHF"}
+    names = spark.createDataFrame([], RAW_SCHEMAS["bookings"]).columns
+    booking = spark.createDataFrame([tuple(columns.get(name) for name in names)], RAW_SCHEMAS["bookings"])
+    [got] = plan.sample_bookings(booking, sampled, modulus=1).collect()
+    assert (got.booking_id, got.destination_id, got.currency_code) == (100, 7, "EUR") and got.customer_id != 5
