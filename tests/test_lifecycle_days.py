@@ -79,3 +79,9 @@ def test_supplier_stages_match_their_days(spark, root, history):
 def test_histories_have_no_row_per_day(spark, root):
     for plan in (jobs.tour_history(spark, root), jobs.supplier_history(spark, root)):
         assert "sequence(" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [jobs.tour_bookable_daily, jobs.online_daily])
+def test_days_are_expanded_after_the_last_exchange(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("Exchange") and "BroadcastExchange" not in plan
