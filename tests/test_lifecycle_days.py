@@ -81,7 +81,8 @@ def test_histories_have_no_row_per_day(spark, root):
         assert "sequence(" not in plan._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [jobs.tour_bookable_daily, jobs.online_daily, jobs.tour_state_daily])
+@pytest.mark.parametrize("job", [jobs.tour_bookable_daily, jobs.online_daily, jobs.tour_state_daily,
+                                 jobs.tour_online_daily_close_on_offline])
 def test_days_are_expanded_after_the_last_exchange(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.index("explode(sequence(") < plan.index("Exchange") and "BroadcastExchange" not in plan
