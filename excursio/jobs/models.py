@@ -32,6 +32,6 @@ def forecast_daily_bookings(spark: SparkSession, root: str, horizon_days: int =
 def tour_dormancy_risk(spark: SparkSession, root: str) -> DataFrame:
     """Risk of turning Dormant within 90 days for each tour online on the last lifecycle day."""
     src = open_sources(spark, root)
-    stage_daily = cut_lineage(L.tour_stage_daily(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews"))))
+    stage_daily = L.tour_stage_daily(online_daily(spark, root), L.tour_activation_dates(staged(src, "reviews")))
     return M.dormancy_risk(stage_daily, staged(src, "bookings"), staged(src, "reviews"), YEAR_END,
                            materialize=cut_lineage)

@@ -12,6 +12,7 @@ Terms are told apart by 64-bit hashes in the second and third step.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ UNIT = 1_000_000_000
 # Terms that are listed for each source.
 LISTED = 50
 # Terms in a shard of slots, text bytes counted together, slots a task holds, and cells of a block of sources by terms.
-SHARD_TERMS, CHUNK_BYTES, HELD_SLOTS, BLOCK_CELLS = 500_000, 16 << 20, 16_000_000, 4_000_000
+SHARD_TERMS, CHUNK_BYTES, HELD_SLOTS, BLOCK_CELLS = 500_000, 6 << 20, 16_000_000, 4_000_000
 
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _GROUP = ("lang", "source")
@@ -67,29 +68,32 @@ def _terms(words: Words, at: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(data)])
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_chunk(rows: pa.Table, words: list[Words]) -> Iterator[pa.RecordBatch]:
     """For each language and term of a chunk, the number of documents that have it."""
-    for rows, words in _chunks(batches):
-        langs, codes = _codes(rows["lang"])
-        sizes = np.concatenate([np.diff(w.bounds) for w in words])
-        document = np.repeat(np.arange(len(codes)), sizes)
-        hashes, lang = np.concatenate([w.hashes for w in words]), codes[document]
-        starts = np.cumsum([0, *(len(w.hashes) for w in words)])
-        for code, name in enumerate(langs):
-            own = np.flatnonzero(lang == code)
-            own = own[np.argsort(hashes[own], kind="stable")]  # each term's documents stay in order
-            if not len(own):
-                continue
-            term = np.append(True, hashes[own][1:] != hashes[own][:-1])
-            first = np.flatnonzero(term)
-            fresh = term | np.append(True, document[own][1:] != document[own][:-1])
-            found, counts = own[first], np.add.reduceat(fresh.astype(np.int64), first)
-            piece = np.searchsorted(starts, found, "right") - 1
-            for k in np.unique(piece):
-                here = piece == k
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([name] * int(here.sum()), pa.string()), _terms(words[k], found[here] - starts[k]).cast(pa.string()),
-                    pa.array(hashes[found[here]].view(np.int64)), pa.array(counts[here])], names=["lang", "term", "key", "docs"])
+    langs, codes = _codes(rows["lang"])
+    document = np.repeat(np.arange(len(codes), dtype=np.int32), np.concatenate([np.diff(w.bounds) for w in words]))
+    hashes, lang = np.concatenate([w.hashes for w in words]), codes[document]
+    starts = np.cumsum([0, *(len(w.hashes) for w in words)])
+    for code, name in enumerate(langs):
+        own = np.flatnonzero(lang == code)
+        own = own[np.argsort(hashes[own], kind="stable")]  # each term's documents stay in order
+        if not len(own):
+            continue
+        term = np.append(True, hashes[own][1:] != hashes[own][:-1])
+        first = np.flatnonzero(term)
+        fresh = term | np.append(True, document[own][1:] != document[own][:-1])
+        found, counts = own[first], np.add.reduceat(fresh.astype(np.int64), first)
+        piece = np.searchsorted(starts, found, "right") - 1
+        for k in np.unique(piece):
+            here = piece == k
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name] * int(here.sum()), pa.string()), _terms(words[k], found[here] - starts[k]).cast(pa.string()),
+                pa.array(hashes[found[here]].view(np.int64)), pa.array(counts[here])], names=["lang", "term", "key", "docs"])
+
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_count_chunk`` for each chunk; one is released before the next is read."""
+    return itertools.chain.from_iterable(itertools.starmap(_count_chunk, _chunks(batches)))
 
 
 def frequent_terms(documents: DataFrame, fewest: int = FEWEST_DOCUMENTS) -> DataFrame:

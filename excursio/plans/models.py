@@ -152,17 +152,19 @@ def tour_snapshots(stage_daily: DataFrame, bookings: DataFrame, reviews: DataFra
     "becomes Dormant or Churned within ``horizon`` days".
 
     Each row finds the few snapshot days it belongs to from a literal array, so rows meet
-    snapshots without any range join.
+    snapshots without any range join.  The daily stages are read once: a tour's day counts for the snapshot
+    of that day and, when idle, for the labels of the snapshots before it.
     """
-    tour_day = stage_daily.groupBy("tour_id", "date").agg(
-        F.bool_or("is_online").alias("online"), F.max("last_online_date").alias("last_online"),
-        F.bool_or("is_ever_activated").alias("activated"),
-        F.bool_or(F.col("lifecycle_stage").isin(DORMANT, CHURNED)).alias("idle"))
-    at = tour_day.filter(F.col("date").isin(*days)).withColumnRenamed("date", "snap")
-    future = (tour_day.filter("idle")
-              .select("tour_id", F.explode(_snapshots_where(
-                  days, lambda s: (F.col("date") > s) & (F.col("date") <= F.date_add(s, horizon)))).alias("snap"))
-              .distinct().withColumn("label", F.lit(1.0)))
+    idle, then = F.col("lifecycle_stage").isin(DORMANT, CHURNED), F.col("date") == F.col("snap")
+    at = (stage_daily.withColumn("idle", idle).filter(F.col("date").isin(*days) | F.col("idle"))
+          .select("*", F.explode(_snapshots_where(
+              days, lambda s: (F.col("date") == s) | (F.col("idle") & (F.col("date") > s) & (F.col("date") <= F.date_add(s, horizon))))).alias("snap"))
+          .groupBy("tour_id", "snap").agg(
+              F.count_if(then).alias("_owners"), F.bool_or(F.when(then, F.col("is_online"))).alias("online"),
+              F.max(F.when(then, F.col("last_online_date"))).alias("last_online"),
+              F.bool_or(F.when(then, F.col("is_ever_activated"))).alias("activated"),
+              F.max(F.when(~then, 1.0)).alias("label"))
+          .filter("_owners > 0"))
     recent = (bookings.select("tour_id", F.to_date("checkout_at").alias("d"))
               .select("tour_id", F.explode(_snapshots_where(
                   days, lambda s: (F.col("d") <= s) & (F.col("d") > F.date_sub(s, 90)))).alias("snap"))
@@ -171,7 +173,7 @@ def tour_snapshots(stage_daily: DataFrame, bookings: DataFrame, reviews: DataFra
            .select(F.col("activity_id").alias("tour_id"), F.col("date").alias("d"))
            .select("tour_id", F.explode(_snapshots_where(days, lambda s: F.col("d") <= s)).alias("snap"))
            .groupBy("tour_id", "snap").agg(F.count(F.lit(1)).alias("active_reviews")))
-    return (at.join(future, ["tour_id", "snap"], "left").join(recent, ["tour_id", "snap"], "left")
+    return (at.join(recent, ["tour_id", "snap"], "left")
             .join(rev, ["tour_id", "snap"], "left")
             .select("tour_id", "snap", "online", "activated",
                     F.coalesce(F.datediff("snap", "last_online"), F.lit(9999)).cast("double").alias("days_idle"),

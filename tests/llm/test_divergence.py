@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import random
 import re
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from excursio.llm import divergence
@@ -58,3 +60,17 @@ def test_perfect_hash_has_a_slot_for_each_key():
     made = PerfectHash.build(known)
     assert sorted(made.find(known).tolist()) == list(range(len(known)))
     assert (made.find(others) == -1).all() and (PerfectHash.build(known[:0]).find(others) == -1).all()
+
+
+def test_a_chunk_is_released_before_the_next_is_read(monkeypatch):
+    batch, chunks, held = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["some words"]}), divergence._chunks, []
+
+    def watched(_):
+        for _ in range(2):
+            made = list(chunks(iter([batch])))
+            rows = weakref.ref(made[0][0])
+            yield made.pop()
+            held.append(rows() is not None)
+
+    monkeypatch.setattr(divergence, "_chunks", watched)
+    assert sum(found.num_rows for found in divergence._count_documents(iter([]))) == 4 and held == [False, False]
