@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored_model
 from .analytics import lead_band
 from .lifecycle import CHURNED, DORMANT
 
@@ -205,6 +206,6 @@ def dormancy_risk(stage_daily: DataFrame, bookings: DataFrame, reviews: DataFram
     train = prepared.filter((F.col("snap") < F.lit(last_day)) & F.col("online"))
     current = prepared.filter((F.col("snap") == F.lit(last_day)) & F.col("online"))
     model = Pipeline(stages=[assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
-    return model.transform(current).select(
+    return stored_model(model, current.sparkSession).transform(current).select(
         "tour_id", F.col("days_idle").cast("int").alias("days_since_online"), F.col("bookings_90d").cast("long"),
         F.col("active_reviews").cast("long"), vector_to_array("probability")[1].alias("dormancy_risk"))

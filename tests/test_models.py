@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from excursio.jobs import models as jobs
@@ -33,6 +34,12 @@ def test_forecast_beats_zero_and_is_dense(spark, sf001):
     assert fc.filter("forecast_bookings < 0 OR lower_95 > forecast_bookings").count() == 0
 
 
+def test_dormancy_risk_scores_online_tours_after_an_observed_query(spark, sf001):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("rows")).collect()
+    assert rows.get == {"rows": 3} and jobs.tour_dormancy_risk(spark, sf001).filter("dormancy_risk >= 0").count() > 0
+
+
 def test_dormancy_risk_scores_online_tours(spark, sf001):
     risk = jobs.tour_dormancy_risk(spark, sf001)
     n = risk.count()
