@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 from excursio.operators.graph import link_components
+from excursio.sources import save_table
 
 PUBLISH = """
 import sys
@@ -25,6 +26,14 @@ def test_table_is_replaced_from_another_process(scratch):
         assert f"rows {rows}" in done.stdout, done.stderr[-2000:]
 
 
+def test_table_outlives_a_build_in_another_process(spark, scratch):
+    numbers, repo = save_table(spark.range(4).toDF("n"), "numbers"), os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", PUBLISH, spark.conf.get("spark.sql.warehouse.dir"), "7"], cwd=scratch,
+                          env=os.environ | {"PYTHONPATH": repo}, capture_output=True, text=True)
+    assert "rows 7" in done.stdout, done.stderr[-2000:]
+    assert numbers.agg({"n": "sum"}).first()[0] == 6
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1000).selectExpr("id * 8 % 1001 AS src", "(id + 1) * 8 % 1001 AS dst")
     found = link_components(chain, lambda df: df.checkpoint())
