@@ -8,6 +8,7 @@ and applied only to rows after the cut.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline
@@ -23,18 +24,22 @@ from .lifecycle import CHURNED, DORMANT
 
 CANCEL_CUTOFF = dt.date(2024, 7, 1)
 
+# Training rows that one task reads in each boosting pass.
+ROWS_PER_TASK = 1_000_000
+
 
 # --- Cancellation ---------------------------------------------------------------------------
 
 def cancellation_features(bookings: DataFrame, tours: DataFrame) -> DataFrame:
     """Features known at checkout: lead time, party size, price, rate, calendar and tour attributes.
 
-    Booking status, cancellation time and the status log are never used.
+    Booking status, cancellation time and the status log are never used.  The tour catalog grows with the
+    business, so it is merged with the bookings and not broadcast, however small its files look.
     """
     lead = F.datediff(F.to_date("travel_at"), F.to_date("checkout_at"))
     t = tours.select("tour_id", "tour_category", F.col("price_in_cents").alias("_list_price"),
                      F.col("duration_minutes").alias("_duration"))
-    return (bookings.join(t, "tour_id", "left")
+    return (bookings.join(t.hint("merge"), "tour_id", "left")
             .select("booking_id", "tour_id", "supplier_id", "is_cancelled", F.to_date("checkout_at").alias("_day"),
                     F.coalesce(lead, F.lit(0)).cast("double").alias("lead_days"),
                     F.coalesce(lead_band(lead), F.lit("unknown")).alias("lead_band"),
@@ -60,7 +65,8 @@ def predict_cancellation(bookings: DataFrame, tours: DataFrame, cutoff: dt.date
     party size, price, commission rate, checkout hour and weekday, tour attributes and
     currency.  (Per-tour rates of the training period leak the label into training rows and
     make the trees overfit, so they are not used.)  The training rows are cached for the
-    boosting passes and released after the fit.
+    boosting passes and released after the fit.  Every task of the several hundred passes reports
+    to the driver, so partitions are merged up to ``ROWS_PER_TASK``, but not below one for each core.
     """
     feats = cancellation_features(bookings, tours)
     train = (feats.filter((F.col("_day") < F.lit(cutoff)) & F.col("is_cancelled").isNotNull())
@@ -73,7 +79,8 @@ def predict_cancellation(bookings: DataFrame, tours: DataFrame, cutoff: dt.date
     stages.append(GBTClassifier(maxIter=iterations, maxDepth=4, maxBins=64, labelCol="label", seed=seed))
     train = train.cache()
     try:
-        model = Pipeline(stages=stages).fit(train)
+        tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / ROWS_PER_TASK))
+        model = Pipeline(stages=stages).fit(train.coalesce(tasks))
     finally:
         train.unpersist()
     return model.transform(score).select("booking_id",

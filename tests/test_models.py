@@ -24,6 +24,27 @@ def test_cancellation_scores_every_later_booking_and_ranks_well(spark, sf001):
     assert auc >= 0.60, auc
 
 
+def test_tour_catalog_is_not_broadcast_to_bookings(spark, sf0001):
+    src = open_sources(spark, sf0001)
+    features = M.cancellation_features(staged(src, "bookings"), staged(src, "tours"))
+    assert "Broadcast" not in features._jdf.queryExecution().executedPlan().toString()
+
+
+def test_boosting_reads_merged_partitions(spark, sf0001, monkeypatch):
+    src, fitted = open_sources(spark, sf0001), []
+    fit = M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda self, rows: fitted.append((rows.rdd.getNumPartitions(), rows.count())) or fit(self, rows))
+    cores = spark.sparkContext.defaultParallelism
+    bookings = staged(src, "bookings").repartition(cores + 20)
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 20)
+    try:
+        M.predict_cancellation(bookings, staged(src, "tours"), iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert fitted[0][0] <= cores and fitted[0][1] == bookings.filter(
+        (F.to_date("checkout_at") < F.lit(M.CANCEL_CUTOFF)) & F.col("is_cancelled").isNotNull()).count()
+
+
 def test_forecast_beats_zero_and_is_dense(spark, sf001):
     daily = M.daily_counts(booking_fact(spark, sf001))
     err = M.forecast_error(daily, holdout_days=28)
