@@ -69,12 +69,13 @@ def check_relationships(child: DataFrame, child_table: str, child_column: str, p
                         parent_column: str) -> DataFrame:
     """Distinct non-NULL child keys with no parent row, with the number of child rows holding each.
 
-    The child is counted per key first, so the anti join sees one row per distinct key.
+    The child is counted per key first, so the anti join sees one row per distinct key.  The parents' keys are
+    merged with these, not broadcast: there are as many as the parent table has rows.
     """
     per_key = (child.filter(F.col(child_column).isNotNull()).groupBy(F.col(child_column).alias("_k"))
                .agg(F.count(F.lit(1)).alias("occurrences")))
     parents = parent.select(F.col(parent_column).alias("_k")).filter(F.col("_k").isNotNull())
-    return (per_key.join(parents, "_k", "left_anti")
+    return (per_key.join(parents.hint("merge"), "_k", "left_anti")
             .select(F.lit(child_table).alias("child_table"), F.lit(child_column).alias("child_column"),
                     F.col("_k").cast("string").alias("key_value"), "occurrences"))
 

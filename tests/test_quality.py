@@ -32,7 +32,9 @@ def test_unique_and_accepted_values(spark):
 def test_relationships_count_child_rows(spark):
     child = spark.createDataFrame([(1,), (5,), (5,), (None,)], "tour_id bigint")
     parent = spark.createDataFrame([(1,)], "tour_id bigint")
-    assert spark_rows(Q.check_relationships(child, "c", "tour_id", parent, "tour_id")) == [("c", "tour_id", "5", 2)]
+    orphans = Q.check_relationships(child, "c", "tour_id", parent, "tour_id")
+    assert spark_rows(orphans) == [("c", "tour_id", "5", 2)]
+    assert "Broadcast" not in orphans._jdf.queryExecution().executedPlan().toString()
 
 
 def test_reconciles_only_reports_differences(spark):
