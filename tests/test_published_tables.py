@@ -40,6 +40,12 @@ def test_key_report_counts_composite_keys(spark):
         ("x, y", "1, b", 2), ("x, y", "3, c", 3)]
 
 
+def test_key_reports_outlast_the_tables_they_tested(spark, catalog):
+    reports = warehouse.key_reports(spark)
+    save_table(save_table(spark.table("dim_destinations"), "copied"), "dim_destinations")
+    assert {r.table_name for r in reports.collect()} == set(warehouse.PUBLISHED)
+
+
 def test_a_damaged_table_fails_the_run(spark, catalog, sf0001, monkeypatch):
     before = {r.table_name: r.outcome for r in warehouse.key_reports(spark).collect()}
     assert before["dim_care_tickets"] == "pass"
