@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import bookings as plan
 from ..plans import places, staging
-from ..sources import MARKETPLACE_NAMES, save_table
+from ..sources import MARKETPLACE_NAMES, holds_tables, save_table
 from ..sources.schemas import SOURCE_DESCRIPTIONS
 from .common import AS_OF, open_sources, staged
 
@@ -24,6 +24,7 @@ def booking_fact(spark: SparkSession, root: str, lookups: tuple[str, ...] = ("to
     return plan.bookings_enriched(staged(src, "bookings"), **{name: staged(src, name) for name in lookups})
 
 
+@holds_tables
 def load_sources(spark: SparkSession, root: str) -> DataFrame:
     """Stage every raw table with its declared schema into ``stg_<name>`` and report rows read.
 

@@ -9,7 +9,7 @@ from ..plans import bookings as booking_plan
 from ..plans import quality as plan
 from ..plans import staging
 from ..plans import supply as supply_plan
-from ..sources import MARKETPLACE_NAMES
+from ..sources import MARKETPLACE_NAMES, holds_tables
 from ..session import cut_lineage
 from .bookings import agg_bookings_checkout_daily, booking_fact
 from .common import open_sources, staged
@@ -64,11 +64,11 @@ def check_scd2_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def test_tables(spark: SparkSession) -> DataFrame:
-    """Run every declared check on the warehouse's tables as they are stored now."""
+    """Run every declared check on the warehouse's tables as they are stored now; only the finished report is returned."""
     tables = {name: spark.table(f"stg_{name}") for name in MARKETPLACE_NAMES}
     tables["suppliers"] = spark.table("stg_suppliers_one_per_supplier")
     daily, fact = spark.table("agg_bookings_checkout_daily"), spark.table("fct_bookings")
-    return plan.run_data_tests({
+    report = plan.run_data_tests({
         "check_not_null": plan.check_not_null(tables),
         "check_unique_keys": plan.check_unique_keys(tables),
         "check_accepted_values": plan.check_accepted_values(tables),
@@ -78,8 +78,10 @@ def test_tables(spark: SparkSession) -> DataFrame:
         "check_milestone_ordering": plan.check_milestone_ordering(spark.table("int_bookings_with_milestones")),
         "check_scd2_overlap": plan.check_scd2_overlap(spark.table("dim_suppliers_history")),
     })
+    return spark.createDataFrame(report.collect(), report.schema)
 
 
+@holds_tables
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then report every declared check on the written tables.
 

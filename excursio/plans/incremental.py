@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ACCEPTED_BOOKING_STATUSES
-from ..sources.sinks import save_table
+from ..sources.sinks import holds_tables, save_table
 
 QUARANTINE_RULES = ("booking_id_null", "booking_id_repeated", "tour_id_null", "customer_id_null",
                     "status_not_accepted")
@@ -80,6 +80,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+@holds_tables
 def swap_in(df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` with ``df`` even when ``df`` reads ``name``.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
+from excursio.jobs import bookings, warehouse
 from excursio.operators.graph import link_components
 from excursio.sources import save_table
 
@@ -34,6 +36,14 @@ def test_table_outlives_a_build_in_another_process(spark, scratch):
     assert numbers.agg({"n": "sum"}).first()[0] == 6
 
 
+def test_builds_in_several_threads_take_turns(spark, sf0001):
+    jobs = (warehouse.test_built_tables, bookings.load_sources)
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        reports, loaded = threads.map(lambda job: job(spark, sf0001).collect(), jobs)
+    assert {r.table_name for r in reports} == set(warehouse.PUBLISHED) and all(r.total_rows for r in reports)
+    assert all(r.rows_read for r in loaded)
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1000).selectExpr("id * 8 % 1001 AS src", "(id + 1) * 8 % 1001 AS dst")
     found = link_components(chain, lambda df: df.checkpoint())
